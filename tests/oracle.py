@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -24,7 +25,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -40,8 +41,8 @@ def _norm_value(v, digits):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
