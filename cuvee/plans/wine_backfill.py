@@ -163,7 +163,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics table that drives the wine generator."""
     path = ensure_backfill(spark, data_dir)
     stats_path = os.path.join(path, "feature_statistics")
-    if not os.path.exists(os.path.join(stats_path.removeprefix("file:"), "_SUCCESS")):
+    if not store.exists(spark, os.path.join(stats_path, "_SUCCESS")):
         samples = spark.read.parquet(os.path.join(path, "wine_samples"))
         profile.column_statistics(samples, WINE_MEASURES).write.mode("overwrite").parquet(stats_path)
     return spark.read.parquet(stats_path).select("column_name", "mean", "minimum", "maximum", "std_dev")

@@ -8,7 +8,6 @@ UTC timestamp and count each distinct row once.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +33,3 @@ def append_log(rows: DataFrame, path: str, run_id: str, run_time: dt.datetime) -
      .partitionBy("run_id").parquet(path))
     return path
 
-
-def log_exists(path: str) -> bool:
-    return os.path.exists(path.removeprefix("file:"))

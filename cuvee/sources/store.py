@@ -1,16 +1,18 @@
 """The job store: a folder of written tables, fitted state and saved models.
 
 Its location is the session setting ``spark.cuvee.store.dir``; without it, a ``cuvee-store``
-folder inside the shared checkpoint folder. Work that is fitted once and reused (cuts, models,
-backfilled tables) is written under a name plus a fingerprint of its inputs, so a later run on
-the same inputs reuses it and a run on changed inputs refits.
+folder in the shared checkpoint folder, else in the SQL warehouse folder. Work that is fitted
+once and reused (cuts, models, backfilled tables) is written under a name plus a fingerprint of
+its inputs, so a later run on the same inputs reuses it and a run on changed inputs refits.
+
+All file-system access goes through Hadoop's FileSystem API, so the store may live on any
+shared file system the cluster can reach.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -18,60 +20,82 @@ from pyspark.sql import SparkSession
 from cuvee.session import checkpoint_dir
 
 STORE_CONF = "spark.cuvee.store.dir"
+MARKER = "_COMPLETE"
 
 
 def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"no job store: set {STORE_CONF} or a checkpoint folder (spark.checkpoint.dir)")
-    return os.path.join(base.removeprefix("file:"), "cuvee-store")
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/cuvee-store"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
-def _local(path: str) -> str:
-    return path.removeprefix("file:")
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def input_fingerprint(paths: Sequence[str], extra: str = "") -> str:
-    """Identity of a set of input files: their paths, sizes and modification times."""
+def input_fingerprint(paths: Sequence[str], extra: str = "", spark: SparkSession | None = None) -> str:
+    """Identity of a set of input files or folders: paths, sizes and modification times."""
+    spark = spark or SparkSession.getActiveSession()
     h = hashlib.sha1(extra.encode())
-    for p in paths:
-        lp = _local(p)
+    for path in paths:
+        fs, p = _fs(spark, path)
         entries = []
-        if os.path.isdir(lp):
-            for root, _, files in os.walk(lp):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    entries.append((os.path.join(root, f), st.st_size, int(st.st_mtime)))
-        elif os.path.exists(lp):
-            st = os.stat(lp)
-            entries.append((lp, st.st_size, int(st.st_mtime)))
+        if fs.exists(p):
+            it = fs.listFiles(p, True)
+            while it.hasNext():
+                st = it.next()
+                entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime() // 1000))
         else:
-            entries.append((p, -1, -1))
+            entries.append((path, -1, -1))
         h.update(json.dumps(sorted(entries)).encode())
     return h.hexdigest()[:16]
 
 
 def artifact_dir(spark: SparkSession, name: str, fingerprint: str) -> str:
-    return os.path.join(store_root(spark), name, fingerprint)
+    return f"{store_root(spark)}/{name}/{fingerprint}"
 
 
-def is_complete(path: str) -> bool:
-    return os.path.exists(os.path.join(_local(path), "_COMPLETE"))
+def is_complete(path: str, spark: SparkSession | None = None) -> bool:
+    spark = spark or SparkSession.getActiveSession()
+    return exists(spark, f"{path}/{MARKER}")
 
 
-def mark_complete(path: str, info: dict | None = None) -> None:
-    os.makedirs(_local(path), exist_ok=True)
-    with open(os.path.join(_local(path), "_COMPLETE"), "w") as fh:
-        json.dump(info or {}, fh)
+def mark_complete(path: str, info: dict | None = None, spark: SparkSession | None = None) -> None:
+    spark = spark or SparkSession.getActiveSession()
+    write_text(spark, f"{path}/{MARKER}", json.dumps(info or {}))
 
 
-def read_marker(path: str) -> dict:
-    with open(os.path.join(_local(path), "_COMPLETE")) as fh:
-        return json.load(fh)
+def read_marker(path: str, spark: SparkSession | None = None) -> dict:
+    spark = spark or SparkSession.getActiveSession()
+    return json.loads(read_text(spark, f"{path}/{MARKER}"))
 
 
 def ensure(spark: SparkSession, name: str, fingerprint: str,
@@ -82,7 +106,7 @@ def ensure(spark: SparkSession, name: str, fingerprint: str,
     metadata kept in the completion marker. A rerun after a failure simply rebuilds.
     """
     path = artifact_dir(spark, name, fingerprint)
-    if not is_complete(path):
+    if not is_complete(path, spark):
         info = build(path)
-        mark_complete(path, info)
+        mark_complete(path, info, spark)
     return path
