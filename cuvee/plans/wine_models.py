@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import trees
-from cuvee.operators.neighbors import knn_predict
+from cuvee.operators.neighbors import approx_knn_predict, knn_predict
 from cuvee.operators.synthetic import synthesize_from_stats
 from cuvee.plans import wine_backfill as bf
 from cuvee.plans.monitoring import monitor_matrix
@@ -115,6 +115,14 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return knn_holdout(spark, data_dir, KNN_NEIGHBOURS)
 
 
+def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> DataFrame:
+    """Approximate 4-NN grade of each test row: an inverted-file search over k-means cells of
+    the training vectors, for training sets too large for an exact distance join."""
+    train, test = split_tables(spark, data_dir)
+    scored = approx_knn_predict(test, train, WINE_FEATURES, "quality", "key", k)
+    return scored.select("key", F.col("quality").alias("label"), "prediction")
+
+
 def knn_k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
     """Train and test accuracy and their sum for each k (one neighbour search at the largest
     k serves every k; training rows count themselves as neighbours)."""

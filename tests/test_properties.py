@@ -89,3 +89,24 @@ def test_splits_are_disjoint_complete_and_order_free(spark):
     assert a == b and set(a.values()) == {"train", "test"} and len(a) == 2000
     share = sum(v == "test" for v in a.values()) / 2000
     assert 0.15 < share < 0.25
+
+
+def test_approximate_knn_tracks_exact_accuracy(spark):
+    from cuvee.operators.neighbors import approx_knn_predict
+
+    rng = np.random.default_rng(4)
+    X = rng.integers(1, 5, size=(3000, 5))
+    y = (X[:, 0] + X[:, 1] > 5).astype(int) + (X[:, 2] > 3).astype(int)
+    noise = rng.random(3000) < 0.1
+    y = np.where(noise, rng.integers(0, 3, 3000), y)
+    rows = [(i, *map(int, X[i]), int(y[i])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key long, a long, b long, c long, d long, e long, label long")
+    train, test = df.filter("key % 5 != 0"), df.filter("key % 5 = 0")
+    feats = ["a", "b", "c", "d", "e"]
+    exact = knn_predict(test, train, feats, "label", "key", [4]).withColumnRenamed("prediction", "p_exact")
+    approx = approx_knn_predict(test, train, feats, "label", "key", 4, block_rows=200)
+    both = approx.join(exact.select("key", "p_exact"), "key")
+    acc = both.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
+                   F.avg((F.col("p_exact") == F.col("label")).cast("double")).alias("e"),
+                   F.count(F.lit(1)).alias("n")).collect()[0]
+    assert acc["n"] == 600 and acc["a"] >= acc["e"] - 0.05
