@@ -15,6 +15,8 @@ from cuvee.sources.uploads import parse_uploads
 from cuvee.streaming.common import file_stream, run_available, write_batch
 
 UPLOAD_ROW_COLUMNS = ["key", "upload_id", "line_no", "type"] + WINE_MEASURES + ["quality"]
+UPLOAD_TABLE_SCHEMA = ("key bigint, upload_id bigint, line_no int, type string, "
+                       + ", ".join(f"{c} double" for c in WINE_MEASURES) + ", quality bigint, batch_id int")
 
 
 def run_iris_stream_ingest(spark: SparkSession, source_dir: str, rules: DataFrame, out_dir: str,
@@ -81,7 +83,7 @@ def run_upload_stream_ingest(spark: SparkSession, source_dir: str, rules: DataFr
         write_batch(report.filter(~F.col("accepted")).select("upload_id", "reason"), quarantine, batch_id)
         start = 0
         if store.exists(spark, table):
-            top = (spark.read.parquet(table).filter(F.col("batch_id") < batch_id)
+            top = (spark.read.schema(UPLOAD_TABLE_SCHEMA).parquet(table).filter(F.col("batch_id") < batch_id)
                    .agg(F.max("key")).collect()[0][0])
             start = 0 if top is None else top + 1
         good = accepted_rows(lines, report, ["upload_id"])
@@ -92,4 +94,6 @@ def run_upload_stream_ingest(spark: SparkSession, source_dir: str, rules: DataFr
 
     run_available(file_stream(spark, source_dir, LAB_UPLOADS_SCHEMA), on_batch, checkpoint,
                   name="upload_ingest")
-    return spark.read.parquet(table).select(*UPLOAD_ROW_COLUMNS)
+    if not store.exists(spark, table):
+        return spark.createDataFrame([], UPLOAD_TABLE_SCHEMA).select(*UPLOAD_ROW_COLUMNS)
+    return spark.read.schema(UPLOAD_TABLE_SCHEMA).parquet(table).select(*UPLOAD_ROW_COLUMNS)

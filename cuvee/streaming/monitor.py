@@ -12,6 +12,9 @@ from cuvee.functions import parse_log_time
 from cuvee.streaming.common import file_stream, run_available, write_batch
 
 
+COUNTS_SCHEMA = "model_name string, label bigint, prediction bigint, n bigint, batch_id int"
+
+
 def run_prediction_monitor_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                   checkpoint: str, min_classes: int = 2) -> DataFrame:
     """Read the prediction log as it arrives; count each distinct row once, also when copies
@@ -32,6 +35,6 @@ def run_prediction_monitor_stream(spark: SparkSession, source_dir: str, out_dir:
         batch.unpersist()
 
     run_available(log, on_batch, checkpoint, name="prediction_monitor")
-    counts = spark.read.parquet(counts_path).groupBy("model_name", "label", "prediction").agg(
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).groupBy("model_name", "label", "prediction").agg(
         F.sum("n").alias("n"))
     return confusion_from_counts(counts, ["model_name"], min_classes=min_classes)

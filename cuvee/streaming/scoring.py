@@ -30,4 +30,6 @@ def run_request_scoring_stream(spark: SparkSession, source_dir: str, features: D
 
     run_available(file_stream(spark, source_dir, WINE_REQUESTS_SCHEMA), on_batch, checkpoint,
                   name="request_scoring")
-    return spark.read.parquet(table).select(*SCORED_COLUMNS)
+    schema = ("request_id bigint, " + ", ".join(f"{c} bigint" for c in WINE_FEATURES)
+              + ", prediction bigint, batch_id int")
+    return spark.read.schema(schema).parquet(table).select(*SCORED_COLUMNS)
