@@ -291,3 +291,52 @@ def score_wine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(spark, data_dir, read_table(spark, data_dir, "wine_requests")).select(
         "request_id", *WINE_FEATURES, "prediction")
 
+
+
+# Grid of the cross-validated search: tree counts 25, 45, ..., 145 and depths 3, 13, ..., 53.
+GRID_TREES = list(range(25, 146, 20))
+GRID_DEPTHS = list(range(3, 54, 10))
+
+
+def grid_search(spark: SparkSession, data_dir: str, families=("random_forest", "gradient_boosting"),
+                num_trees=GRID_TREES, depths=GRID_DEPTHS, folds: int = 3) -> DataFrame:
+    """Cross-validated grid search over tree count and depth on the training rows.
+
+    Folds are keyed draws, ``fold = floor(folds * u(key, 'fold'))``, so they do not depend on
+    partitioning. For each family, grid point and fold the model is fitted on the other folds
+    and scored on this one; ``mean_accuracy`` is the mean over folds and ``depth_used`` the
+    depth MLlib actually grows (at most 30). The best point per family is logged.
+
+    Columns: family, num_trees, max_depth, depth_used, mean_accuracy.
+    """
+    import logging
+
+    from cuvee.functions import keyed_uniform
+
+    train, _ = split_tables(spark, data_dir)
+    folded = train.withColumn("fold", F.floor(F.lit(float(folds)) * keyed_uniform("key", "fold")).cast("int"))
+    folded = folded.persist()
+    rows = []
+    for family in families:
+        for trees_n in num_trees:
+            for depth in depths:
+                accs = []
+                for f in range(folds):
+                    fit_rows = folded.filter(F.col("fold") != f)
+                    held = folded.filter(F.col("fold") == f)
+                    if family == "random_forest":
+                        est = trees.random_forest(num_trees=trees_n, max_depth=depth, seed=38)
+                    else:
+                        est = trees.gradient_boosting(num_stages=trees_n, max_depth=depth, seed=25)
+                    model = trees.fit_classifier(fit_rows, WINE_FEATURES, "quality", est)
+                    acc = trees.predict(model, held).agg(
+                        F.avg((F.col("prediction") == F.col("quality")).cast("double"))).collect()[0][0]
+                    accs.append(acc)
+                rows.append((family, trees_n, depth, trees.clamp_depth(depth), sum(accs) / len(accs)))
+    folded.unpersist()
+    for family in families:
+        best = max((r for r in rows if r[0] == family), key=lambda r: r[4])
+        logging.getLogger(__name__).info("best %s: %d trees, depth %d, accuracy %.4f", family, best[1],
+                                         best[2], best[4])
+    return spark.createDataFrame(rows, "family string, num_trees int, max_depth int, depth_used int, "
+                                       "mean_accuracy double")
