@@ -24,7 +24,8 @@ def run_iris_stream_ingest(spark: SparkSession, source_dir: str, rules: DataFram
     """Validate each arriving delivery whole against ``rules``; accepted flowers (complete
     measurements, a variety) are upserted into the iris table keyed by their measurements, one
     partition per delivery, and refused deliveries are quarantined by id. A delivery is
-    expected to arrive whole in one file."""
+    expected to arrive whole in one file. Each micro-batch writes its own partition of the
+    table, so a replayed batch replaces exactly what it wrote before."""
     suite = rules.collect()
     table, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
 
@@ -37,7 +38,7 @@ def run_iris_stream_ingest(spark: SparkSession, source_dir: str, rules: DataFram
         for c in IRIS_MEASURES:
             ok = ok.filter(F.col(c).isNotNull())
         rows = (ok.withColumn("variety", clean_variety("variety"))
-                .withColumn("batch", F.concat(F.lit("d"), F.col("delivery_id").cast("string"))))
+                .withColumn("batch", F.lit(f"s{batch_id:09d}")))
         if not rows.isEmpty():
             write_iris_batches(rows, table)
         report.unpersist()
