@@ -152,5 +152,16 @@ def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "datetime", "model_name", "model_version", "reading_id", "prediction", "label", "outcome")
 
 
-def iris_log_normalize(raw: DataFrame) -> DataFrame:
-    return normalize_log(raw, IRIS_LOG_COLUMNS)
+def iris_prediction_log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean iris log rows: real timestamps from the month-first text, copies removed."""
+    return normalize_log(read_table(spark, data_dir, "iris_predictions"), IRIS_LOG_COLUMNS)
+
+
+def iris_recent_predictions(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """The ``n`` most recent clean rows of the iris log, ranked 1..n, for the iris dashboard."""
+    rows = iris_prediction_log_normalize(spark, data_dir).filter(F.col("scored_at").isNotNull())
+    order = [F.desc("scored_at"), F.asc_nulls_first("model_version"), F.asc_nulls_first("prediction"),
+             F.asc_nulls_first("label")]
+    top = rows.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "scored_at", "model_version", "prediction", "label")
