@@ -46,3 +46,12 @@ def test_boosting_one_vs_rest_predicts_grades(spark):
 
 def test_depth_is_clamped():
     assert trees.clamp_depth(53) == 30 and trees.clamp_depth(13) == 13
+
+
+def test_grid_search_reports_clamped_depth(spark, sf0001):
+    from cuvee.plans.wine_models import grid_search
+
+    rows = grid_search(spark, sf0001, families=("random_forest",), num_trees=[5], depths=[3, 33]).collect()
+    got = {(r["max_depth"], r["depth_used"]) for r in rows}
+    assert got == {(3, 3), (33, 30)}
+    assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
