@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,39 @@ def test_keyed_uniform_matches_formula(spark):
     for i, r in enumerate(got):
         want = int(hashlib.md5(f"42:split:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32
         assert r["u"] == pytest.approx(want, abs=0)
+
+
+def test_top_value_tie_goes_to_first_in_binary_order(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("B",), (None,)], "t string")
+    row = profile.describe_categorical(df, ["t"]).collect()[0]
+    assert (row["count"], row["unique"], row["top"], row["freq"]) == (5, 3, "a", 2)
+
+
+def test_histogram_constant_column_and_top_value(spark):
+    const = profile.histogram(values(spark, [2.0, 2.0, 2.0]), ["x"], bins=4).orderBy("bin").collect()
+    assert [r["n"] for r in const] == [3, 0, 0, 0]
+    spread = profile.histogram(values(spark, [0.0, 1.0, 2.0, 4.0]), ["x"], bins=4).orderBy("bin").collect()
+    assert [r["n"] for r in spread] == [1, 1, 1, 1] and spread[-1]["upper"] == 4.0
+
+
+def test_upsert_replays_in_any_order_change_nothing(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(200):
+        day = int(rng.integers(1, 6))
+        rows.append((int(rng.integers(0, 40)), f"v{i}", dt.datetime(2024, 1, day, int(rng.integers(0, 24)), i % 60,
+                                                                    tzinfo=dt.timezone.utc), f"b{day}"))
+    schema = "k long, v string, at timestamp, batch string"
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "t")
+    keyed_table.write_batches(df, path, ["k"], "at", "batch")
+    first = sorted(tuple(r) for r in keyed_table.read_current(spark, path, ["k"], "at", "batch", ["k", "v"]).collect())
+    for b in ["b3", "b1", "b5", "b3"]:
+        keyed_table.write_batches(df.filter(F.col("batch") == b), path, ["k"], "at", "batch")
+    again = sorted(tuple(r) for r in keyed_table.read_current(spark, path, ["k"], "at", "batch", ["k", "v"]).collect())
+    assert first == again
+    latest = {}
+    for k, v, at, _ in rows:
+        if k not in latest or at > latest[k][1]:
+            latest[k] = (v, at)
+    assert first == sorted((k, v) for k, (v, _) in latest.items())
