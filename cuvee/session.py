@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,15 @@ def set_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
     return path
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name inside the shared checkpoint folder, for tables that one run writes and
+    reads again. Every executor must see it, so there is no machine-local substitute."""
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame that several later steps read.
 
