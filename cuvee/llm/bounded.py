@@ -1,11 +1,12 @@
-"""Joins that broadcast a side only after its rows were counted."""
+"""Tables written once for several readers, and joins that broadcast a side only after its rows
+were counted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.session import materialize
+from cuvee.session import materialize, scratch_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -15,3 +16,10 @@ def counted(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     narrow rows: numbers and short names. A larger side takes part in an ordinary join."""
     written = materialize(df)
     return F.broadcast(written) if written.count() <= max_rows else written
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a compressed table in the shared folder. For wide rows; it cuts the lineage."""
+    folder = scratch_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -16,15 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     and is written to the shared folder."""
     edges = materialize(links.where("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    while True:
+    fingerprint = lambda e: e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).collect()[0]
+    before, now = None, fingerprint(edges)
+    while now != before:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u")
-        following = materialize(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                                .union(least.select("u", F.col("m").alias("v"))).distinct())
-        if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
-        edges = following
+        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        edges = materialize(
+            larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .union(least.select("u", F.col("m").alias("v"))).distinct())
+        before, now = now, fingerprint(edges)
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())

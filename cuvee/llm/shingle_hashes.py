@@ -1,4 +1,4 @@
-"""64-bit hashes of word shingles, computed with numpy over many texts at once.
+"""64-bit hashes of word shingles and byte strings, computed with numpy over many texts at once.
 
 Words are runs without ASCII white space, A-Z counting as a-z. A text with fewer words than a
 shingle has one shingle, its whole sequence; a text without words has none.
@@ -34,13 +34,25 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base)]), dtype=np.uint64) for base in (BASE, INVERSE))
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums whose differences, times the second array, hash any stretch of the data."""
+    up, down = _powers(max(STEP * 2, 1 << len(data).bit_length()))
+    return np.cumsum(VALUES[data] * up[:len(data)], dtype=np.uint64), down
+
+
+def byte_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the ``length`` bytes from each position on."""
+    sums, down = _sums(data)
+    ends = sums[length - 1:].copy()
+    ends[1:] -= sums[:-length]
+    return mixed(ends * down[:len(ends)])
+
+
 def _hash_step(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    room = max(STEP * 2, 1 << int(len(data)).bit_length())
-    up, down = _powers(room)
+    sums, down = _sums(data)
     edges = np.flatnonzero(np.diff(WHITE[data])) + 1
     starts, ends = edges[::2], edges[1::2]
-    sums = np.cumsum(VALUES[data] * up[:len(data)], dtype=np.uint64)
     words = mixed((sums[ends - 1] - sums[starts - 1]) * down[starts] + (ends - starts).astype(np.uint64))
     n = max(0, len(words) - SHINGLE_WORDS + 1)
     shingles = mixed(sum((words[k:k + n] * PLACES[k] for k in range(SHINGLE_WORDS)), np.zeros(n, np.uint64)))
