@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +29,29 @@ from cuvee.session import materialize, scratch_folder
 
 END_ID = 2
 # Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 600_000, 64
+REMEMBERED, LONGEST = 1_000_000, 40
 SHIFTS = np.arange(4, dtype=np.uint8)
 LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> (2 * SHIFTS) & 3) + 1
 
 
+# A run of Latin letters that ends where such a tokenizer cuts in any case.
+WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7f]|\Z)")
+
+
 class _Pieces(dict):
-    """Ids of text pieces that follow ``lead``, encoded when first met."""
+    """Ids of text pieces that follow ``lead``, encoded when first met. A piece that begins with a
+    word is that word and the rest, so punctuation makes no new words."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str) -> None:
+    def __init__(self, tokenizer: Tokenizer, lead: str, rest: _Pieces | None = None) -> None:
         super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
+        self.tokenizer, self.lead, self.rest = tokenizer, lead, rest if rest is not None else self
 
     def __missing__(self, piece: str) -> bytes:
+        if self.lead and (not piece or piece[0].isspace()):
+            raise KeyError(piece)  # white space in a row is not cut
+        word = WORD.match(piece)
+        if word and word.end() < len(piece):
+            return self[word[0]] + self.rest[piece[word.end():]]
         ids = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
@@ -55,22 +65,39 @@ class Encoder:
 
     Such a tokenizer cuts a text before every space that a visible character follows and never
     merges across a cut, so the pieces between spaces can be encoded one by one. Texts where
-    white space surrounds a space, or that contain an added token, are encoded as a whole.
+    more white space follows a space, or that contain an added token, are encoded as a whole.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.first, self.later = _Pieces(self.tokenizer, ""), _Pieces(self.tokenizer, " ")
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s (?!\S)", *added]))
+        self.first = _Pieces(self.tokenizer, "")
+        self.later = _Pieces(self.tokenizer, " ", self.first)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def learn(self, texts: Sequence[str]) -> None:
+        """Encode the new words of the texts in one call, which takes half the time."""
+        pieces: set[str] = set()
+        for text in texts:
+            pieces.update(text.split(" "))
+        words = {m[0] for m in map(WORD.match, pieces - self.later.keys()) if m and m.end() <= LONGEST} - self.later.keys()
+        if not words:
+            return
+        encoded = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        ids, starts = np.array(encoded.ids, "<u4"), np.flatnonzero(np.diff(encoded.word_ids, prepend=-1))
+        if len(self.later) + len(words) > REMEMBERED:
+            self.later.clear()
+        self.later.update(zip(words, (ids[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)]))))
 
     def __call__(self, text: str) -> np.ndarray:
         """The ids as little-endian unsigned 32-bit integers, without an end id."""
-        if self.whole.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        first, *later = text.split(" ")
-        return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, later)), "<u4")
+        if not any(token in text for token in self.added):
+            first, *later = text.split(" ")
+            try:
+                return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, later)), "<u4")
+            except KeyError:
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @functools.cache
@@ -121,8 +148,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        return pa.array([np.append(encoder(t.as_py() or ""), END_ID).astype("<u2").tobytes() for t in texts], pa.binary())
+        encoder, texts = _encoder(definition), [t or "" for t in texts.to_pylist()]
+        encoder.learn(texts)
+        return pa.array([np.append(encoder(t), END_ID).astype("<u2").tobytes() for t in texts], pa.binary())
 
     working = scratch_folder(spark, "token-ids")
     docs.select("doc_id", encode(F.col("text")).alias("ids")).write.option("compression", "zstd").parquet(working)
