@@ -60,7 +60,8 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     candidates = hashes.join(counted(sketches(item_table)), "hash").select(F.col("doc_id").alias("_doc"), "item").distinct()
     found = (docs.select("doc_id", "text").join(counted(candidates), F.col("doc_id").eqNullSafe(F.col("_doc")))
              .join(item_table, "item")
-             .withColumn("doc_shingles", shingles(words(F.col("text")), text))
+             .withColumn("words", words(F.col("text")))  # split once, not for every shingle
+             .withColumn("doc_shingles", shingles(F.col("words"), text))
              .withColumn("n_shingles", F.size("item_shingles").cast("bigint"))
              .withColumn("shared", F.size(F.array_intersect("item_shingles", "doc_shingles"))))
     return (found.where(F.col("shared") * 100 >= F.col("n_shingles") * CONTAINED_PERCENT)
