@@ -64,8 +64,11 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
              .withColumn("doc_shingles", shingles(F.col("words"), text))
              .withColumn("n_shingles", F.size("item_shingles").cast("bigint"))
              .withColumn("shared", F.size(F.array_intersect("item_shingles", "doc_shingles"))))
-    return (found.where(F.col("shared") * 100 >= F.col("n_shingles") * CONTAINED_PERCENT)
-            .groupBy("doc_id", "item_id", "n_shingles").agg(F.max(F.col("shared") / F.col("n_shingles")).alias("containment")))
+    # Filtering before the aggregation would move the condition, and with it the splitting of the
+    # text, into the making of every single shingle.
+    return (found.groupBy("doc_id", "item_id", "n_shingles").agg(F.max("shared").alias("shared"))
+            .where(F.col("shared") * 100 >= F.col("n_shingles") * CONTAINED_PERCENT)
+            .select("doc_id", "item_id", "n_shingles", (F.col("shared") / F.col("n_shingles")).alias("containment")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
