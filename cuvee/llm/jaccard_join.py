@@ -31,11 +31,12 @@ from cuvee.llm.bounded import counted, written
 from cuvee.llm.components import connected_components
 from cuvee.llm.shingle_hashes import shingle_sets
 from cuvee.llm.signature_tree import bitmap, similar_candidates
+from cuvee.session import materialize
 
 SIMILAR_PERCENT = 80
-# A shingle is frequent if it is in every thousandth document. There are at most a thousand times
+# A shingle is frequent if it is in one of so many documents. There are at most that many times
 # the mean size of a set of those, whatever the size of the corpus.
-FREQUENT_ONE_IN = 1000
+FREQUENT_ONE_IN = 10_000
 COUNTED_TOGETHER = 4_000_000
 BLOCK = 500
 
@@ -50,7 +51,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counts() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= max(3, len(sets) // (2 * FREQUENT_ONE_IN))
+            often = n >= max(2, len(sets) // (2 * FREQUENT_ONE_IN))
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
         sets, size = [], 0
@@ -96,9 +97,12 @@ def shingle_prefixes(docs: DataFrame) -> DataFrame:
             for doc_id, shingles in zip(batch.column(0).to_pylist(), shingle_sets(_texts(batch.column(1)))):
                 row = {"doc_id": doc_id, "n": len(shingles)}
                 if len(shingles) and doc_id is not None:
-                    other = first.setdefault(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), doc_id)
-                    row |= {"same_as": other} if other != doc_id else {
-                        "prefix": prefix(shingles).view(np.int64), "bitmap": bitmap(shingles)}
+                    digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+                    if digest in first:
+                        row["same_as"] = first[digest]
+                    else:
+                        first[digest] = doc_id
+                        row |= {"prefix": prefix(shingles).view(np.int64), "bitmap": bitmap(shingles)}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("doc_id", pa.int64()), ("n", pa.int64()), ("same_as", pa.int64()), ("prefix", pa.list_(pa.int64())), ("bitmap", pa.binary())]))
@@ -116,30 +120,38 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             return 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
         return pa.array([check(a, b) for a, b in zip(shingle_sets(_texts(left)), shingle_sets(_texts(right)))], pa.bool_())
 
+    pairs = materialize(pairs)
     ids = counted(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _typical_pairs(postings: DataFrame) -> DataFrame:
+def shared_shingles(prefixes: DataFrame) -> DataFrame:
+    """The sets that share a shingle, once for all shingles which the same sets share: ``group``
+    and its ``members``, and for each of them ``id``, ``n`` and the number of those ``shingles``."""
+    together = Window.partitionBy("shingle")
+    return (prefixes.select(F.col("doc_id").alias("id"), "n", F.explode("prefix").alias("shingle"))
+            .withColumns({"members": F.count(F.lit(1)).over(together), "group": F.bit_xor(F.xxhash64("id")).over(together)})
+            .where("members > 1").groupBy("group", "members", "id", "n").agg(F.count(F.lit(1)).alias("shingles")))
+
+
+def _typical_pairs(shared: DataFrame) -> DataFrame:
     """Every set with the most typical one among those that share a shingle with it: the one with
     the largest part of its shingles shared."""
-    typical = postings.groupBy("id").agg((F.count(F.lit(1)) / F.max("n")).alias("part"))
-    best = F.max(F.struct("part", (-F.col("id")).alias("id"), "n")).over(Window.partitionBy("shingle"))
-    return (postings.join(typical, "id").withColumn("best", best)
+    typical = shared.groupBy("id").agg((F.sum("shingles") / F.max("n")).alias("part"))
+    best = F.max(F.struct("part", (-F.col("id")).alias("id"), "n")).over(Window.partitionBy("group", "members"))
+    return (shared.join(typical, "id").withColumn("best", best)
             .where(100 * F.least("n", "best.n") >= SIMILAR_PERCENT * F.greatest("n", "best.n"))
             .select(F.col("id").alias("a"), (-F.col("best.id")).alias("b")).where("a != b").distinct())
 
 
-def _tree_pairs(postings: DataFrame, components: DataFrame, prefixes: DataFrame) -> DataFrame:
+def _tree_pairs(shared: DataFrame, components: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Pairs of different components that share a shingle and that a signature tree keeps."""
-    together = Window.partitionBy("shingle")
-    open_groups = (
-        postings.join(components, "id", "left").withColumn("part", F.coalesce("component", "id"))
-        .withColumns({"least": F.min("part").over(together), "most": F.max("part").over(together),
-                      "members": F.count(F.lit(1)).over(together), "group": F.bit_xor(F.xxhash64("id")).over(together)})
-        .where("least != most").dropDuplicates(["group", "members", "id"]))  # shingles of the same sets make one group
+    together = Window.partitionBy("group", "members")
+    open_groups = (shared.join(components, "id", "left").withColumn("part", F.coalesce("component", "id"))
+                   .withColumns({"least": F.min("part").over(together), "most": F.max("part").over(together)})
+                   .where("least != most"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = (open_groups.join(prefixes.select(F.col("doc_id").alias("id"), "bitmap"), "id")
@@ -156,19 +168,17 @@ def _tree_pairs(postings: DataFrame, components: DataFrame, prefixes: DataFrame)
 
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach."""
-    prefixes = written(shingle_prefixes(docs), "shingle-prefixes").dropDuplicates(["doc_id", "n", "same_as"])
+    prefixes = written(shingle_prefixes(docs), "shingle-prefixes")
     first = prefixes.where("prefix is not null")
-    postings = first.select(F.col("doc_id").alias("id"), "n", F.explode("prefix").alias("shingle"))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    postings = written(postings.withColumn("members", shared).where("members > 1").drop("members"), "shared-shingles")
+    shared = written(shared_shingles(first), "shared-shingles")
 
     copies = prefixes.where("same_as is not null").select(F.col("doc_id").alias("a"), F.col("same_as").alias("b"))
-    components = connected_components(copies.union(verified(_typical_pairs(postings), docs)))
-    more = verified(_tree_pairs(postings, components, first), docs)
+    components = connected_components(copies.union(verified(_typical_pairs(shared), docs)))
+    more = verified(_tree_pairs(shared, components, first), docs)
     components = connected_components(components.toDF("a", "b").union(more))
     return (prefixes.select("doc_id", F.col("n").alias("n_shingles"))
             .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).distinct())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

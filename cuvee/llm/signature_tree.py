@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BITS = 2048
+BITS = 4096
 FANOUT = 4
 
 
