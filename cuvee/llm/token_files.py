@@ -29,7 +29,8 @@ from cuvee.session import materialize, scratch_folder
 
 END_ID = 2
 # Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 1_000_000, 40
+REMEMBERED, LONGEST = 500_000, 40
+TEXTS_AT_A_TIME = 500
 SHIFTS = np.arange(4, dtype=np.uint8)
 LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> (2 * SHIFTS) & 3) + 1
 
@@ -148,9 +149,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, texts = _encoder(definition), [t or "" for t in texts.to_pylist()]
-        encoder.learn(texts)
-        return pa.array([np.append(encoder(t), END_ID).astype("<u2").tobytes() for t in texts], pa.binary())
+        encoder, ids = _encoder(definition), []
+        for start in range(0, len(texts), TEXTS_AT_A_TIME):
+            own = [t or "" for t in texts[start:start + TEXTS_AT_A_TIME].to_pylist()]
+            encoder.learn(own)
+            ids += [np.append(encoder(t), END_ID).astype("<u2").tobytes() for t in own]
+        return pa.array(ids, pa.binary())
 
     working = scratch_folder(spark, "token-ids")
     docs.select("doc_id", encode(F.col("text")).alias("ids")).write.option("compression", "zstd").parquet(working)
