@@ -1,0 +1,135 @@
+"""Gradient-boosted trees over binned features, one ensemble per class.
+
+Binned features have few distinct vectors: ten features of four bins and a two-valued type make
+at most 2 x 4^10, whatever the number of rows. Spark counts the labels of every distinct vector
+over all rows; those weighted vectors are the training table. Each class (against the rest) is
+boosted in a task of its own, so the fit takes as long as one class and needs no job per tree
+level. A row's prediction is the class with the highest score, on ties the smallest.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+ENSEMBLE = ("label bigint, prior double, roots array<int>, feature array<int>, threshold array<double>, "
+            "child array<int>, value array<double>")
+
+
+def grow_tree(codes: np.ndarray, gradient: np.ndarray, weight: np.ndarray, max_depth: int) -> dict[str, list]:
+    """A regression tree grown level by level on the second-order gain. ``codes`` holds small
+    integers; a row goes left when its code is at most the threshold. ``child`` is the left
+    child (the right one follows it), or 0 in a leaf."""
+    n, features = codes.shape
+    bins = int(codes.max(initial=0)) + 1
+    tree = {"feature": [0], "threshold": [0.0], "child": [0], "value": [0.0]}
+    node, first, rows = np.zeros(n, np.int64), np.zeros(1, np.int64), np.arange(n)
+    for depth in range(max_depth + 1):
+        k = len(first)
+        cell = (node[rows, None] * features + np.arange(features)) * bins + codes[rows]
+        sums = [np.bincount(cell.ravel(), np.repeat(v[rows], features), k * features * bins).reshape(k, features, bins)
+                for v in (gradient, weight)]
+        g, h = (s.cumsum(axis=2) for s in sums)
+        total_g, total_h = g[:, :1, -1:], h[:, :1, -1:]
+        for i, value in zip(first, (total_g / np.maximum(total_h, 1e-9)).ravel()):
+            tree["value"][i] = float(value)
+        if depth == max_depth:
+            break
+        valid = (h > 1e-6) & (total_h - h > 1e-6)
+        gain = np.where(valid, g**2 / np.maximum(h, 1e-9) + (total_g - g)**2 / np.maximum(total_h - h, 1e-9), -np.inf).reshape(k, -1)
+        best = gain.argmax(axis=1)
+        split = gain[np.arange(k), best] > (total_g**2 / np.maximum(total_h, 1e-9)).ravel() + 1e-9
+        if not split.any():
+            break
+        for i, b in zip(first[split], best[split]):
+            tree["feature"][i], tree["threshold"][i], tree["child"][i] = int(b // bins), float(b % bins), len(tree["value"])
+            for column in tree.values():
+                column += [0, 0]
+        rows = rows[split[node[rows]]]
+        left = (np.cumsum(split) - 1) * 2
+        chosen = best[node[rows]]
+        node[rows] = left[node[rows]] + (codes[rows, chosen // bins] > chosen % bins)
+        first = np.array([tree["child"][i] + side for i in first[split] for side in (0, 1)])
+    return tree
+
+
+def scores(model: Row, codes: np.ndarray, stages: int | None = None) -> np.ndarray:
+    """Log odds of one class for every row; missing features go right."""
+    feature, threshold, child, value = (np.array(model[c]) for c in ("feature", "threshold", "child", "value"))
+    out = np.full(len(codes), model["prior"])
+    for root in model["roots"][:stages]:
+        node = np.full(len(codes), root)
+        while (inner := child[node] > 0).any():
+            right = ~(codes[np.arange(len(codes)), feature[node]] <= threshold[node])
+            node = np.where(inner, child[node] + right, node)
+        out += value[node]
+    return out
+
+
+class BoostedTrees:
+    """A fitted classifier: one row of flat trees per class."""
+
+    def __init__(self, features: Sequence[str], ensembles: list[Row]) -> None:
+        self.features, self.ensembles = list(features), sorted(ensembles, key=lambda r: r["label"])
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], label: str, num_stages: int, max_depth: int,
+            learning_rate: float) -> BoostedTrees:
+        counts = train.groupBy(*features, F.col(label).cast("bigint").alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
+        labels = [r[0] for r in counts.select("_label").distinct().collect()]
+        vectors = counts.groupBy(*features).agg(F.map_from_entries(F.collect_list(F.struct("_label", "_n"))).alias("_by_label"))
+        by_class = vectors.withColumn("_class", F.explode(F.array(*(F.lit(x).cast("bigint") for x in labels))))
+
+        def boost(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
+            codes = table[list(features)].to_numpy(np.int64)
+            codes, spread = np.unique(codes, axis=0, return_inverse=True)  # a fixed order of rows
+            total, own = np.zeros(len(codes)), np.zeros(len(codes))
+            np.add.at(total, spread.ravel(), [sum(n for _, n in _items(m)) for m in table["_by_label"]])
+            np.add.at(own, spread.ravel(), [sum(n for x, n in _items(m) if x == key[0]) for m in table["_by_label"]])
+            share = min(max(own.sum() / total.sum(), 1e-6), 1 - 1e-6)
+            prior = float(np.log(share / (1 - share)))
+            score, roots = np.full(len(codes), prior), []
+            flat = {"feature": [], "threshold": [], "child": [], "value": []}
+            for _ in range(num_stages):
+                p = 1 / (1 + np.exp(-score))
+                tree = grow_tree(codes, own - total * p, total * p * (1 - p), max_depth)
+                root = len(flat["value"])
+                roots.append(root)
+                tree["child"] = [c + root if c else 0 for c in tree["child"]]
+                tree["value"] = [learning_rate * min(max(v, -8.0), 8.0) for v in tree["value"]]
+                for name, column in tree.items():
+                    flat[name] += column
+                last = {"prior": 0.0, "roots": [0], **tree, "child": [c - root if c else 0 for c in tree["child"]]}
+                score += scores(last, codes)
+            return pd.DataFrame([{"label": key[0], "prior": prior, "roots": roots, **flat}])
+
+        return cls(features, by_class.groupBy("_class").applyInPandas(boost, ENSEMBLE).collect())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.createDataFrame(self.ensembles, ENSEMBLE).withColumn("features", F.array(*map(F.lit, self.features))) \
+            .coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
+        rows = spark.read.parquet(path).collect()
+        return cls(rows[0]["features"], rows)
+
+    def predict(self, df: DataFrame, output_col: str = "prediction", stages: int | None = None) -> DataFrame:
+        ensembles, labels = [r.asDict() for r in self.ensembles], np.array([r["label"] for r in self.ensembles])
+
+        @F.pandas_udf("bigint")
+        def best(*columns: pd.Series) -> pd.Series:
+            codes = np.stack([c.to_numpy(float, na_value=np.nan) for c in columns], axis=1)
+            codes, spread = np.unique(codes, axis=0, return_inverse=True)
+            found = labels[np.argmax([scores(e, codes, stages) for e in ensembles], axis=0)] if len(codes) else labels[:0]
+            return pd.Series(found[spread.ravel()])
+
+        return df.withColumn(output_col, best(*self.features))
+
+
+def _items(counts) -> list[tuple]:
+    return list(counts.items()) if isinstance(counts, dict) else list(counts)

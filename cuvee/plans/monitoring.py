@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.operators import evaluation
+from cuvee.sources import store
 from cuvee.sources.prediction_log import IRIS_LOG_COLUMNS, normalize_log
-from cuvee.sources.tables import read_table
+from cuvee.sources.tables import read_table, table_path
 
 # Parameters of the history merge: stored history ends before HISTORY_END, the new batch starts
 # at BATCH_START, a week earlier, so the two overlap.
@@ -53,9 +54,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_matrix(log: DataFrame, group_cols, min_classes: int = 2) -> DataFrame:
     """The monitor's confusion matrix with named axes, for groups with at least
     ``min_classes`` distinct predictions."""
-    known = log.filter(F.col("label").isNotNull())
-    conf = evaluation.confusion_counts(known, group_cols)
-    gated = evaluation.gate_on_predicted_classes(known, conf, group_cols, min_classes=min_classes)
+    gated = evaluation.confusion_from_counts(evaluation.cell_counts(log, group_cols), group_cols, min_classes=min_classes)
     return gated.select(*group_cols, "label", "prediction",
                         F.concat(F.lit("True Quality: "), F.col("label").cast("string")).alias("true_name"),
                         F.concat(F.lit("Pred Quality: "), F.col("prediction").cast("string")).alias("pred_name"),
@@ -63,8 +62,17 @@ def monitor_matrix(log: DataFrame, group_cols, min_classes: int = 2) -> DataFram
 
 
 def monitor_report(spark: SparkSession, data_dir: str, min_classes: int = 2) -> DataFrame:
-    """Confusion matrix of the whole log per model, once it predicts enough distinct grades."""
-    return monitor_matrix(_logged(spark, data_dir), ["model_name"], min_classes)
+    """Confusion matrix of the whole log per model, once it predicts enough distinct grades,
+    written as the monitor table that the dashboard reads."""
+    path = monitor_table(spark, data_dir)
+    monitor_matrix(_logged(spark, data_dir), ["model_name"], min_classes).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def monitor_table(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the monitor table of this prediction log."""
+    log = store.input_fingerprint([table_path(data_dir, "wine_predictions")], "monitor-v1", spark)
+    return f"{store.artifact_dir(spark, 'monitor_report', log)}/confusion_matrix"
 
 
 def confusion_matrix_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from cuvee.functions import keyed_uniform
 from cuvee.operators import cleaning
 from cuvee.operators.keys import dense_row_key as add_dense_key
 from cuvee.schemas import WINE_MEASURES, WINE_RAW_MEASURES
+from cuvee.session import materialize
 from cuvee.sources import keyed_table, store
 from cuvee.sources.tables import read_table, table_path, wine_readings
 
@@ -46,8 +47,8 @@ def iqr_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings strictly inside the 1.5 x IQR fences of every measurement (fences over the rows
     with all measurements present). The fences used are logged and saved in the job store."""
     df = cleaning.drop_null_rows(wine_readings(spark, data_dir), WINE_MEASURES)
-    kept, fences = cleaning.iqr_outlier_filter(df, WINE_MEASURES)
-    fences = fences.cache()
+    fences = materialize(cleaning.fit_iqr_fences(df, WINE_MEASURES))
+    kept, _ = cleaning.iqr_outlier_filter(df, WINE_MEASURES, fences=fences)
     for r in fences.collect():
         log.info("fence %s: %s < x < %s", r["column_name"], r["lower_fence"], r["upper_fence"])
     fp = store.input_fingerprint([table_path(data_dir, "wine_readings")])
@@ -80,8 +81,7 @@ def readings_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = AS_
 
 def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the readings in daily batches (UTC arrival date) into a keyed table, one partition
-    per batch date, replay the latest batch once to show that a replay changes nothing, and
-    return the table's current rows."""
+    per batch date, and return the table's current rows. A replayed batch replaces itself."""
     df = (wine_readings(spark, data_dir).select(*CURRENT_COLUMNS)
           .withColumn("batch_date", F.to_date("received_at")))
     fp = store.input_fingerprint([table_path(data_dir, "wine_readings")])
@@ -89,10 +89,6 @@ def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = keyed_table.write_batches(df, path, ["reading_id"], "received_at", "batch_date")
     if refused:
         log.warning("refused batches with conflicting deliveries: %s", refused)
-    last = df.agg(F.max("batch_date")).collect()[0][0]
-    if last is not None and last not in refused:
-        keyed_table.write_batches(df.filter(F.col("batch_date") == F.lit(last)), path,
-                                  ["reading_id"], "received_at", "batch_date")
     return keyed_table.read_current(spark, path, ["reading_id"], "received_at", "batch_date",
                                     CURRENT_COLUMNS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators.keys import dense_row_key
-from cuvee.plans.readings import dense_row_key as reading_keys
 from cuvee.schemas import WINE_MEASURES
 from cuvee.sources.tables import read_table
 from cuvee.sources.uploads import parse_uploads
@@ -22,7 +21,6 @@ def upload_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next free keys for the well-formed upload lines, after the keyed raw readings, in
     (upload_id, line_no) order."""
-    existing = reading_keys(spark, data_dir)
-    start = existing.agg(F.coalesce(F.max("key"), F.lit(-1))).collect()[0][0] + 1
+    start = read_table(spark, data_dir, "wine_readings").count()  # their keys are 0..count-1
     new = upload_csv_scan(spark, data_dir).filter(~F.col("malformed")).select("upload_id", "line_no")
-    return dense_row_key(new, ["upload_id", "line_no"], start=int(start)).select("upload_id", "line_no", "key")
+    return dense_row_key(new, ["upload_id", "line_no"], start=start).select("upload_id", "line_no", "key")

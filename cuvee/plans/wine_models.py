@@ -10,18 +10,20 @@ per input fingerprint, and every scoring job loads the saved model once per run.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators import trees
+from cuvee.operators import evaluation, trees
+from cuvee.operators.boosting import BoostedTrees
 from cuvee.operators.neighbors import approx_knn_predict, knn_predict
 from cuvee.operators.synthetic import synthesize_from_stats
 from cuvee.plans import wine_backfill as bf
 from cuvee.plans.monitoring import monitor_matrix
-from cuvee.schemas import WINE_FEATURES, WINE_MEASURES
+from cuvee.schemas import IRIS_MEASURES, WINE_FEATURES, WINE_MEASURES
 from cuvee.sources import store
 from cuvee.sources.tables import read_table, table_path
 
@@ -29,14 +31,34 @@ MODEL_VERSION = 1
 KNN_NEIGHBOURS = 4
 SWEEP_KS = [2, 4, 6, 8, 10, 12]
 
-ESTIMATORS = {
-    "gradient_boosting": lambda: trees.gradient_boosting(num_stages=85, max_depth=10, learning_rate=0.1, seed=25),
-    "random_forest": lambda: trees.random_forest(num_trees=139, max_depth=13, seed=38),
+Model = BoostedTrees | PipelineModel
+
+# How each model is fitted on the training rows, and read back.
+FITTERS = {
+    "gradient_boosting": lambda train: BoostedTrees.fit(
+        train, WINE_FEATURES, "quality", num_stages=85, max_depth=10, learning_rate=0.1),
+    "random_forest": lambda train: trees.fit_classifier(
+        train, WINE_FEATURES, "quality", trees.random_forest(num_trees=139, max_depth=13, seed=38)),
 }
 
 
+def _save(spark: SparkSession, model: Model, path: str) -> None:
+    if isinstance(model, BoostedTrees):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
+def _load(spark: SparkSession, name: str, path: str) -> Model:
+    return BoostedTrees.load(spark, path) if name == "gradient_boosting" else PipelineModel.load(path)
+
+
+def predict(model: Model, df: DataFrame, output_col: str = "prediction") -> DataFrame:
+    return model.predict(df, output_col) if isinstance(model, BoostedTrees) else trees.predict(model, df, output_col=output_col)
+
+
 def _fp(data_dir: str) -> str:
-    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "models-v1")
+    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "models-v2")
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str, version: int = MODEL_VERSION) -> str:
@@ -53,16 +75,17 @@ def train_and_register(spark: SparkSession, data_dir: str, name: str) -> str:
     """Fit model ``name`` on the training rows, save it, check that the reloaded model
     predicts like the fitted one, and record its holdout accuracy and input schema."""
     train, test = split_tables(spark, data_dir)
-    model = trees.fit_classifier(train, WINE_FEATURES, "quality", ESTIMATORS[name]())
+    model = FITTERS[name](train)
     path = model_dir(spark, data_dir, name)
-    model.write().overwrite().save(f"{path}/pipeline")
-    reloaded = PipelineModel.load(f"{path}/pipeline")
-    scored = trees.predict(reloaded, test).cache()
-    fitted = trees.predict(model, test).select("key", F.col("prediction").alias("fitted"))
+    _save(spark, model, f"{path}/model")
+    reloaded = _load(spark, name, f"{path}/model")
+    scored = predict(reloaded, test).cache()
+    fitted = predict(model, test).select("key", F.col("prediction").alias("fitted"))
     mismatches = scored.join(fitted, "key").filter(~F.col("prediction").eqNullSafe(F.col("fitted"))).count()
     if mismatches:
         raise RuntimeError(f"{name}: reloaded model disagrees on {mismatches} rows")
     acc = scored.agg(F.avg((F.col("prediction") == F.col("quality")).cast("double"))).collect()[0][0]
+    scored.unpersist()
     meta = {"name": name, "version": MODEL_VERSION, "accuracy": acc,
             "input_schema": json.loads(train.select(*WINE_FEATURES).schema.json()),
             "label": "quality", "trained_at": dt.datetime.now(dt.timezone.utc).isoformat()}
@@ -77,15 +100,15 @@ def ensure_model(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
-    return PipelineModel.load(f"{ensure_model(spark, data_dir, name)}/pipeline")
+def load_model(spark: SparkSession, data_dir: str, name: str) -> Model:
+    return _load(spark, name, f"{ensure_model(spark, data_dir, name)}/model")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Test rows scored by the saved (reloaded) model: key, label, prediction."""
     _, test = split_tables(spark, data_dir)
     model = load_model(spark, data_dir, name)
-    return trees.predict(model, test).select("key", F.col("quality").alias("label"), "prediction")
+    return predict(model, test).select("key", F.col("quality").alias("label"), "prediction")
 
 
 def knn_holdout(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> DataFrame:
@@ -125,7 +148,18 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBO
 
 def knn_k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
     """Train and test accuracy and their sum for each k (one neighbour search at the largest
-    k serves every k; training rows count themselves as neighbours)."""
+    k serves every k; training rows count themselves as neighbours). The result is saved."""
+    path = _sweep_path(spark, data_dir)
+    _sweep(spark, data_dir, ks).write.mode("overwrite").parquet(f"{path}/sweep")
+    store.mark_complete(path, {"ks": list(ks)}, spark)
+    return spark.read.parquet(f"{path}/sweep")
+
+
+def _sweep_path(spark: SparkSession, data_dir: str) -> str:
+    return store.artifact_dir(spark, "knn_k_sweep", _fp(data_dir))
+
+
+def _sweep(spark: SparkSession, data_dir: str, ks: list[int]) -> DataFrame:
     train, test = split_tables(spark, data_dir)
     both = (train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))))
     scored = knn_predict(both, train, WINE_FEATURES, "quality", "key", ks)
@@ -142,8 +176,11 @@ def knn_k_sweep(spark: SparkSession, data_dir: str, ks=SWEEP_KS) -> DataFrame:
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the swept k by test accuracy (then k) and mark the best one."""
-    sweep = knn_k_sweep(spark, data_dir).select("k", "test_accuracy").collect()
+    """Order the swept k by test accuracy (then k) and mark the best one. A saved sweep of the
+    same readings is used again."""
+    path = _sweep_path(spark, data_dir)
+    saved = store.is_complete(path, spark) and store.read_marker(path, spark)["ks"] == SWEEP_KS
+    sweep = (spark.read.parquet(f"{path}/sweep") if saved else knn_k_sweep(spark, data_dir)).collect()
     ordered = sorted(sweep, key=lambda r: (-r["test_accuracy"], r["k"]))
     rows = [(r["k"], r["test_accuracy"], i + 1, i == 0) for i, r in enumerate(ordered)]
     return spark.createDataFrame(rows, "k int, test_accuracy double, rank int, best boolean")
@@ -153,7 +190,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved boosting model once and predict every row of the feature table."""
     model = load_model(spark, data_dir, "gradient_boosting")
     features = bf.load_backfill(spark, data_dir).features
-    return trees.predict(model, features).select("key", "prediction")
+    return predict(model, features).select("key", "prediction")
 
 
 def wine_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,15 +216,15 @@ def wine_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wine_batch_inference(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                         model_name: str = "gradient_boosting") -> DataFrame:
-    """Daily scoring run: predict every feature row with the registered model (loaded once),
+                         model_name: str = "gradient_boosting", features: DataFrame | None = None) -> DataFrame:
+    """Daily scoring run: predict every backfilled row (or those of ``features``) with the registered model (loaded once),
     append the rows to the prediction log stamped with run time, model name and version (a
     replayed run id replaces its own rows), then write the 4 most recent log rows and the
     confusion matrix of the whole log once at least 2 grades were predicted."""
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S")
     model = load_model(spark, data_dir, model_name)
-    features = bf.load_backfill(spark, data_dir).features
-    scored = trees.predict(model, features).select("key", "prediction", F.col("quality").alias("label"))
+    features = bf.load_backfill(spark, data_dir).features if features is None else features
+    scored = predict(model, features).select("key", "prediction", F.col("quality").alias("label"))
     folder = f"{store.store_root(spark)}/wine_monitor/{_fp(data_dir)}"
     log_path = f"{folder}/prediction_log"
     (scored.withColumn("scored_at", F.lit(dt.datetime.now(dt.timezone.utc)))
@@ -201,28 +238,40 @@ def wine_batch_inference(spark: SparkSession, data_dir: str, run_id: str | None
     return scored
 
 
+ADDED_COLUMNS = ", ".join(["key bigint", "row_id bigint", *(f"{c} bigint" for c in WINE_FEATURES), "quality bigint",
+                           "label_source string", "run_id string"])
+
+
 def additions_path(spark: SparkSession, data_dir: str) -> str:
     """Rows appended to wine_quality after the backfill, partitioned by run id."""
     return f"{store.store_root(spark)}/wine_quality_additions/{_fp(data_dir)}"
 
 
-def _max_existing_key(spark: SparkSession, data_dir: str, exclude_run: str | None) -> int:
-    base = bf.load_backfill(spark, data_dir).features.agg(F.max("key")).collect()[0][0]
-    top = -1 if base is None else base
+def _added_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = additions_path(spark, data_dir)
-    if store.exists(spark, path):
-        added = spark.read.parquet(path)
-        if exclude_run is not None:
-            added = added.filter(F.col("run_id") != exclude_run)
-        m = added.agg(F.max("key")).collect()[0][0]
-        if m is not None:
-            top = max(top, m)
-    return top
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], ADDED_COLUMNS)
+    return spark.read.schema(ADDED_COLUMNS).parquet(path)
+
+
+def wine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feature table: the backfilled rows, whose grades come from tasters, and all rows
+    that later runs appended. ``label_source`` and ``run_id`` are NULL in backfilled rows."""
+    backfilled = bf.load_backfill(spark, data_dir).features
+    return backfilled.unionByName(_added_rows(spark, data_dir).drop("row_id"), allowMissingColumns=True)
 
 
-def _append_rows(rows: DataFrame, spark: SparkSession, data_dir: str, run_id: str) -> None:
+def _next_key(spark: SparkSession, data_dir: str, run_id: str) -> int:
+    """1 + the largest key of the table without the rows that ``run_id`` is about to replace."""
+    others = wine_quality(spark, data_dir).filter(~F.col("run_id").eqNullSafe(F.lit(run_id)))
+    return others.agg(F.coalesce(F.max("key"), F.lit(-1))).collect()[0][0] + 1
+
+
+def _append_rows(rows: DataFrame, spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
+    """Append the rows under ``run_id``, replacing those of an earlier run of that id."""
     (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(additions_path(spark, data_dir)))
+    return _added_rows(spark, data_dir).filter(F.col("run_id") == run_id).drop("run_id")
 
 
 def prepare_generated(raw: DataFrame, cuts: dict, first_key: int) -> DataFrame:
@@ -245,15 +294,13 @@ def pseudo_label(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFr
     wine_quality."""
     tables = bf.load_backfill(spark, data_dir)
     cuts = bf.cuts_by_column(tables.cuts)
-    top = tables.features.agg(F.max("key")).collect()[0][0]
-    first = (-1 if top is None else top) + 1
+    first = _next_key(spark, data_dir, "pseudo-label")
     rows = prepare_generated(synthesize_wines(spark, data_dir, n), cuts, first)
     labelled = knn_predict(rows, tables.features, WINE_FEATURES, "quality", "key", [KNN_NEIGHBOURS],
                            prediction_prefix="quality")
     out = labelled.select("key", "row_id", *WINE_FEATURES, F.col("quality").cast("bigint").alias("quality"),
                           F.lit("model").alias("label_source"))
-    _append_rows(out, spark, data_dir, "pseudo-label")
-    return spark.read.parquet(additions_path(spark, data_dir)).filter(F.col("run_id") == "pseudo-label").drop("run_id")
+    return _append_rows(out, spark, data_dir, "pseudo-label")
 
 
 def wine_daily_features(spark: SparkSession, data_dir: str, run_id: str | None = None,
@@ -264,16 +311,13 @@ def wine_daily_features(spark: SparkSession, data_dir: str, run_id: str | None =
     run_id = run_id or dt.date.today().isoformat()
     tables = bf.load_backfill(spark, data_dir)
     cuts = bf.cuts_by_column(tables.cuts)
-    first = _max_existing_key(spark, data_dir, f"daily-{run_id}") + 1
+    first = _next_key(spark, data_dir, f"daily-{run_id}")
     raw = synthesize_from_stats(spark, bf.feature_statistics(spark, data_dir), WINE_MEASURES, n)
     rows = prepare_generated(raw, cuts, first)
     model = load_model(spark, data_dir, "gradient_boosting")
-    labelled = trees.predict(model, rows, output_col="quality")
-    out = labelled.select("key", *WINE_FEATURES, F.col("quality").cast("bigint").alias("quality"),
-                          F.lit("model").alias("label_source"))
-    _append_rows(out, spark, data_dir, f"daily-{run_id}")
-    return (spark.read.parquet(additions_path(spark, data_dir)).filter(F.col("run_id") == f"daily-{run_id}")
-            .select("key", *WINE_FEATURES, "quality", "label_source"))
+    labelled = predict(model, rows, output_col="quality")
+    out = labelled.select("key", "row_id", *WINE_FEATURES, "quality", F.lit("model").alias("label_source"))
+    return _append_rows(out, spark, data_dir, f"daily-{run_id}").drop("row_id")
 
 
 def score_requests(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
@@ -292,6 +336,72 @@ def score_wine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", *WINE_FEATURES, "prediction")
 
 
+def wine_daily_cycle(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """One whole day: append newly generated, model-labelled wines to the feature table, score the
+    entire table including them, log the scores and refresh the monitor."""
+    run_id = run_id or dt.date.today().isoformat()
+    wine_daily_features(spark, data_dir, run_id)
+    return wine_batch_inference(spark, data_dir, run_id, features=wine_quality(spark, data_dir))
+
+
+def model_holdouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Label and prediction of every holdout row, by model; wine grades as numbers, iris varieties
+    as text."""
+    from cuvee.plans.iris import iris_training
+
+    return {**{name: holdout_predictions(spark, data_dir, name) for name in FITTERS},
+            "knn": knn_holdout(spark, data_dir), "iris_model": iris_training(spark, data_dir)}
+
+
+def _holdout_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout rows per model, label and prediction."""
+    rows = [df.select(F.lit(name).alias("model_name"), F.col("label").cast("string").alias("label"),
+                      F.col("prediction").cast("string").alias("prediction"))
+            for name, df in model_holdouts(spark, data_dir).items()]
+    return evaluation.cell_counts(functools.reduce(DataFrame.unionByName, rows), ["model_name"])
+
+
+def model_scoreboard(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
+    """Holdout accuracy, name, version and input schema of every model, appended to the
+    scoreboard table; a repeated ``run_id`` replaces its own rows."""
+    wine = ",".join(f"{c}:bigint" for c in WINE_FEATURES)
+    schemas = {**dict.fromkeys([*FITTERS, "knn"], wine), "iris_model": ",".join(f"{c}:double" for c in IRIS_MEASURES)}
+    counts = _holdout_cells(spark, data_dir).groupBy("model_name").agg(
+        F.sum("n").alias("test_rows"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("correct"))
+    board = (spark.createDataFrame(list(schemas.items()), "model_name string, input_schema string").join(counts, "model_name", "left")
+             .select(F.lit(run_id).cast("int").alias("run_id"), "model_name", F.lit(MODEL_VERSION).alias("model_version"),
+                     F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
+                     (F.col("correct") / F.col("test_rows")).alias("accuracy"), "input_schema"))
+    path = f"{store.store_root(spark)}/model_scoreboard/{_fp(data_dir)}"
+    (board.withColumn("run", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run").parquet(path))
+    return spark.read.parquet(path).filter(F.col("run") == run_id).drop("run")
+
+
+def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of every class of every model on its holdout rows, with
+    plain and weighted means. The confusion matrices are saved with the models."""
+    cells = evaluation.confusion_from_counts(_holdout_cells(spark, data_dir), ["model_name"])
+    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_name")
+     .parquet(f"{store.store_root(spark)}/models/confusion_matrices/{_fp(data_dir)}"))
+    counts = cells.select("model_name", F.explode(F.array(
+        F.struct(F.col("label").alias("class"), F.col("n").alias("support"), F.lit(0).cast("bigint").alias("predicted")),
+        F.struct(F.col("prediction").alias("class"), F.lit(0).cast("bigint").alias("support"), F.col("n").alias("predicted")))).alias("c"),
+        F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0).alias("hits"))
+    totals = counts.groupBy("model_name", F.col("c.class").alias("class")).agg(
+        F.sum("c.support").alias("support"), F.sum("c.predicted").alias("predicted"),
+        (F.sum("hits") / 2).cast("bigint").alias("correct"))  # each cell stands in both halves
+    share = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
+    per_class = (totals.withColumn("precision", share(F.col("correct"), F.col("predicted")))
+                 .withColumn("recall", share(F.col("correct"), F.col("support")))
+                 .withColumn("f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))))
+    columns = ["model_name", "class", "precision", "recall", "f1", "support", "predicted", "correct"]
+    sums = [F.sum(c).cast("bigint").alias(c) for c in columns[5:]]
+    means = {"macro avg": F.avg, "weighted avg": lambda c: F.sum(F.col(c) * F.col("support")) / F.sum("support")}
+    averages = [per_class.groupBy("model_name").agg(*(mean(c).alias(c) for c in columns[2:5]), *sums)
+                .withColumn("class", F.lit(name)).select(columns) for name, mean in means.items()]
+    return functools.reduce(DataFrame.unionByName, averages, per_class.select(columns))
+
 
 # Grid of the cross-validated search: tree counts 25, 45, ..., 145 and depths 3, 13, ..., 53.
 GRID_TREES = list(range(25, 146, 20))
@@ -325,11 +435,11 @@ def grid_search(spark: SparkSession, data_dir: str, families=("random_forest", "
                     fit_rows = folded.filter(F.col("fold") != f)
                     held = folded.filter(F.col("fold") == f)
                     if family == "random_forest":
-                        est = trees.random_forest(num_trees=trees_n, max_depth=depth, seed=38)
+                        model = trees.fit_classifier(fit_rows, WINE_FEATURES, "quality", trees.random_forest(
+                            num_trees=trees_n, max_depth=depth, seed=38))
                     else:
-                        est = trees.gradient_boosting(num_stages=trees_n, max_depth=depth, seed=25)
-                    model = trees.fit_classifier(fit_rows, WINE_FEATURES, "quality", est)
-                    acc = trees.predict(model, held).agg(
+                        model = BoostedTrees.fit(fit_rows, WINE_FEATURES, "quality", trees_n, trees.clamp_depth(depth), 0.1)
+                    acc = predict(model, held).agg(
                         F.avg((F.col("prediction") == F.col("quality")).cast("double"))).collect()[0][0]
                     accs.append(acc)
                 rows.append((family, trees_n, depth, trees.clamp_depth(depth), sum(accs) / len(accs)))

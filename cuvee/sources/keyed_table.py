@@ -13,12 +13,17 @@ map side, so a key that holds a large share of the rows is reduced before the sh
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.session import materialize
+from cuvee.sources.store import store_root
+
+# Conflicting keys that an error message spells out; its table has them all.
+NAMED_CONFLICTS = 20
 
 
 class KeyConflict(ValueError):
@@ -48,13 +53,17 @@ def latest_per_key(df: DataFrame, key_cols: Sequence[str], order_col: str,
 
 def current_rows(df: DataFrame, key_cols: Sequence[str], order_col: str,
                  columns: Sequence[str] | None = None) -> DataFrame:
-    """The latest row per key; raises :class:`KeyConflict` naming the keys whose latest rows
-    differ. The resolved rows are materialised once, so the check and the caller share them."""
+    """The latest row per key; raises :class:`KeyConflict` where the latest rows of a key differ.
+    All such keys are written to a table that the error names, along with the first of them. The
+    resolved rows are materialised once, so the check and the caller share them."""
     rows = materialize(latest_per_key(df, key_cols, order_col))
-    bad = rows.filter(~F.col("_same")).select(*key_cols).limit(20).collect()
-    if bad:
-        names = ", ".join(str(tuple(r)) if len(r) > 1 else str(r[0]) for r in bad)
-        raise KeyConflict(f"different rows share the latest {order_col} for key(s): {names}")
+    conflicts = rows.filter(~F.col("_same")).select(*key_cols)
+    if first := conflicts.orderBy(*key_cols).head(NAMED_CONFLICTS):
+        path = f"{store_root(df.sparkSession)}/key-conflicts/{uuid.uuid4().hex}"
+        conflicts.write.parquet(path)
+        names = ", ".join(str(tuple(r)) if len(r) > 1 else str(r[0]) for r in first)
+        raise KeyConflict(f"different rows share the latest {order_col} for {conflicts.count()} key(s), "
+                          f"all of them in {path}: {names}")
     return rows.select(*(columns or df.columns))
 
 

@@ -25,9 +25,8 @@ FIELD_COUNT = 13
 
 def _number(field: Column, pattern: str, cast: str) -> tuple[Column, Column]:
     missing = (field == "") | (field == "NA")
-    valid = field.rlike(pattern)
-    value = F.when(~missing & valid, field.cast(cast))
-    bad = ~missing & ~valid
+    value = F.when(~missing & field.rlike(pattern), field.try_cast(cast))
+    bad = ~missing & value.isNull()  # not a number, or one that the type cannot hold
     return value, bad
 
 

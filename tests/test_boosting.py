@@ -1,0 +1,30 @@
+"""Boosted trees on small made-up tables."""
+
+import numpy as np
+
+from cuvee.operators.boosting import BoostedTrees, grow_tree, scores
+
+
+def test_tree_finds_the_best_splits():
+    codes = np.array([[a, b] for a in range(1, 5) for b in range(1, 5)])
+    target = np.where(codes[:, 0] > 2, np.where(codes[:, 1] > 1, 3.0, -1.0), 0.5)
+    tree = grow_tree(codes, target, np.ones(16), 3)
+    model = {"prior": 0.0, "roots": [0], **tree}
+    assert np.allclose(scores(model, codes), target)
+    assert (tree["feature"][0], tree["threshold"][0]) == (1, 1.0)  # the larger gain by hand: 37 against 34
+
+
+def test_learns_an_interaction_and_survives_saving(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = rng.integers(1, 5, (3000, 3))
+    label = np.where((x[:, 0] > 2) == (x[:, 1] > 2), 5, np.where(x[:, 2] > 3, 7, 6))
+    rows = [(i, *map(int, r), int(q)) for i, (r, q) in enumerate(zip(x, label))]
+    df = spark.createDataFrame(rows, "key long, a long, b long, c long, quality long")
+    model = BoostedTrees.fit(df.where("key % 5 > 0"), ["a", "b", "c"], "quality", num_stages=20, max_depth=4, learning_rate=0.3)
+    model.save(spark, f"{tmp_path}/model")
+    test = df.where("key % 5 = 0")
+    fitted = {r["key"]: r["prediction"] for r in model.predict(test).collect()}
+    assert fitted == {r["key"]: r["prediction"] for r in BoostedTrees.load(spark, f"{tmp_path}/model").predict(test).collect()}
+    assert np.mean([fitted[k] == q for k, *_, q in rows if k in fitted]) > 0.98
+    assert model.predict(test.limit(0)).count() == 0
+    assert model.predict(spark.createDataFrame([(1, None, 2, 3)], "key long, a long, b long, c long")).count() == 1

@@ -35,15 +35,6 @@ def test_forest_beats_majority_and_survives_reload(spark, tmp_path):
     assert set(r[0] for r in both.select("p2").distinct().collect()) <= {3, 4, 5}
 
 
-def test_boosting_one_vs_rest_predicts_grades(spark):
-    df = _learnable(spark, n=600)
-    model = trees.fit_classifier(df, ["a", "b", "c", "d"], "quality",
-                                 trees.gradient_boosting(num_stages=3, max_depth=2))
-    out = trees.predict(model, df)
-    assert out.filter(F.col("prediction").isNull()).count() == 0
-    assert out.agg(F.avg((F.col("prediction") == F.col("quality")).cast("double"))).collect()[0][0] > 0.5
-
-
 def test_depth_is_clamped():
     assert trees.clamp_depth(53) == 30 and trees.clamp_depth(13) == 13
 
