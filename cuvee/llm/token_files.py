@@ -16,7 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,7 @@ from cuvee.session import materialize, scratch_folder
 
 END_ID = 2
 # Encoded pieces that a worker remembers, and the longest piece worth remembering.
-REMEMBERED, LONGEST = 500_000, 40
-TEXTS_AT_A_TIME = 500
+REMEMBERED, LONGEST = 800_000, 40
 SHIFTS = np.arange(4, dtype=np.uint8)
 LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> (2 * SHIFTS) & 3) + 1
 
@@ -39,13 +38,19 @@ LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> (2 * SHIFTS) & 3) + 1
 WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7f]|\Z)")
 
 
+# Byte-level models see printable bytes as themselves and the others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SYMBOLS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class _Pieces(dict):
     """Ids of text pieces that follow ``lead``, encoded when first met. A piece that begins with a
     word is that word and the rest, so punctuation makes no new words."""
 
     def __init__(self, tokenizer: Tokenizer, lead: str, rest: _Pieces | None = None) -> None:
         super().__init__()
-        self.tokenizer, self.lead, self.rest = tokenizer, lead, rest if rest is not None else self
+        self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
+        self.rest = rest if rest is not None else self
 
     def __missing__(self, piece: str) -> bytes:
         if self.lead and (not piece or piece[0].isspace()):
@@ -53,7 +58,11 @@ class _Pieces(dict):
         word = WORD.match(piece)
         if word and word.end() < len(piece):
             return self[word[0]] + self.rest[piece[word.end():]]
-        ids = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if word:  # one unit for the model, which is faster than the way through the whole tokenizer
+            tokens = self.model.tokenize((self.lead + piece).encode().decode("latin-1").translate(SYMBOLS))
+            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(piece) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -76,20 +85,6 @@ class Encoder:
         self.later = _Pieces(self.tokenizer, " ", self.first)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def learn(self, texts: Sequence[str]) -> None:
-        """Encode the new words of the texts in one call, which takes half the time."""
-        pieces: set[str] = set()
-        for text in texts:
-            pieces.update(text.split(" "))
-        words = {m[0] for m in map(WORD.match, pieces - self.later.keys()) if m and m.end() <= LONGEST} - self.later.keys()
-        if not words:
-            return
-        encoded = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        ids, starts = np.array(encoded.ids, "<u4"), np.flatnonzero(np.diff(encoded.word_ids, prepend=-1))
-        if len(self.later) + len(words) > REMEMBERED:
-            self.later.clear()
-        self.later.update(zip(words, (ids[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)]))))
-
     def __call__(self, text: str) -> np.ndarray:
         """The ids as little-endian unsigned 32-bit integers, without an end id."""
         if not any(token in text for token in self.added):
@@ -149,12 +144,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, ids = _encoder(definition), []
-        for start in range(0, len(texts), TEXTS_AT_A_TIME):
-            own = [t or "" for t in texts[start:start + TEXTS_AT_A_TIME].to_pylist()]
-            encoder.learn(own)
-            ids += [np.append(encoder(t), END_ID).astype("<u2").tobytes() for t in own]
-        return pa.array(ids, pa.binary())
+        encoder = _encoder(definition)
+        return pa.array([np.append(encoder(t.as_py() or ""), END_ID).astype("<u2").tobytes() for t in texts], pa.binary())
 
     working = scratch_folder(spark, "token-ids")
     docs.select("doc_id", encode(F.col("text")).alias("ids")).write.option("compression", "zstd").parquet(working)

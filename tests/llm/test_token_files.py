@@ -29,7 +29,6 @@ def encoder():
 @settings(max_examples=600, deadline=None)
 @given(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "\x1c", "a", "the", "é", "Straße", "x²", "²", "ª", "'s", "'", ",", "12", "漢", "<|endoftext|>", "​"])).map("".join))
 def test_pieces_give_the_ids_of_whole_texts(encoder, text):
-    encoder.learn([text])
     assert encoder(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
