@@ -14,7 +14,7 @@ import functools
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import evaluation, trees
@@ -57,12 +57,19 @@ def predict(model: Model, df: DataFrame, output_col: str = "prediction") -> Data
     return model.predict(df, output_col) if isinstance(model, BoostedTrees) else trees.predict(model, df, output_col=output_col)
 
 
+def predict_complete(model: Model, df: DataFrame, output_col: str = "prediction") -> DataFrame:
+    """Predictions for the rows with all features, NULL for the others."""
+    complete = functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in WINE_FEATURES))
+    scored = predict(model, df.where(complete), output_col)
+    return scored.unionByName(df.where(~complete).withColumn(output_col, F.lit(None).cast("bigint")))
+
+
 def _fp(data_dir: str) -> str:
     return store.input_fingerprint([table_path(data_dir, "wine_readings")], "models-v2")
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str, version: int = MODEL_VERSION) -> str:
-    return f"{store.store_root(spark)}/models/{name}/v{version}/{_fp(data_dir)}"
+def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{store.store_root(spark)}/models/{name}/v{MODEL_VERSION}/{_fp(data_dir)}"
 
 
 def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -215,26 +222,28 @@ def wine_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "model_name string, model_version int, test_rows bigint, accuracy double")
 
 
-def wine_batch_inference(spark: SparkSession, data_dir: str, run_id: str | None = None,
-                         model_name: str = "gradient_boosting", features: DataFrame | None = None) -> DataFrame:
-    """Daily scoring run: predict every backfilled row (or those of ``features``) with the registered model (loaded once),
-    append the rows to the prediction log stamped with run time, model name and version (a
-    replayed run id replaces its own rows), then write the 4 most recent log rows and the
-    confusion matrix of the whole log once at least 2 grades were predicted."""
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S")
-    model = load_model(spark, data_dir, model_name)
-    features = bf.load_backfill(spark, data_dir).features if features is None else features
-    scored = predict(model, features).select("key", "prediction", F.col("quality").alias("label"))
-    folder = f"{store.store_root(spark)}/wine_monitor/{_fp(data_dir)}"
-    log_path = f"{folder}/prediction_log"
-    (scored.withColumn("scored_at", F.lit(dt.datetime.now(dt.timezone.utc)))
-     .withColumn("model_name", F.lit(model_name)).withColumn("model_version", F.lit(MODEL_VERSION))
-     .withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_path))
-    log = spark.read.parquet(log_path)
+def _log_predictions(spark: SparkSession, data_dir: str, scored: DataFrame, run_id: str, model_name: str) -> None:
+    """Append scored rows (key, prediction, label) to the prediction log, stamped with run time,
+    model name and version; a replayed run id replaces its own rows. Then write the 4 most recent
+    log rows and the confusion matrix of the whole log once at least 2 grades were predicted."""
+    now, folder = dt.datetime.now(dt.timezone.utc), f"{store.store_root(spark)}/wine_monitor/{_fp(data_dir)}"
+    (scored.withColumns({"scored_at": F.lit(now), "model_name": F.lit(model_name), "model_version": F.lit(MODEL_VERSION),
+                         "run_id": F.lit(run_id)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{folder}/prediction_log"))
+    log = spark.read.parquet(f"{folder}/prediction_log")
     (log.orderBy(F.desc("scored_at"), F.asc("model_name"), F.asc("key")).limit(4)
      .write.mode("overwrite").parquet(f"{folder}/recent"))
     monitor_matrix(log, ["model_name"], min_classes=2).write.mode("overwrite").parquet(f"{folder}/confusion_matrix")
+
+
+def wine_batch_inference(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                         model_name: str = "gradient_boosting") -> DataFrame:
+    """Daily scoring run: predict every backfilled row with the registered model (loaded once), log
+    the predictions with their true grades and refresh the monitor outputs."""
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S")
+    features = bf.load_backfill(spark, data_dir).features
+    scored = predict(load_model(spark, data_dir, model_name), features).select("key", "prediction", F.col("quality").alias("label"))
+    _log_predictions(spark, data_dir, scored, run_id, model_name)
     return scored
 
 
@@ -242,23 +251,23 @@ ADDED_COLUMNS = ", ".join(["key bigint", "row_id bigint", *(f"{c} bigint" for c
                            "label_source string", "run_id string"])
 
 
-def additions_path(spark: SparkSession, data_dir: str) -> str:
-    """Rows appended to wine_quality after the backfill, partitioned by run id."""
-    return f"{store.store_root(spark)}/wine_quality_additions/{_fp(data_dir)}"
+def additions_path(spark: SparkSession, data_dir: str, branch: str = "main") -> str:
+    """Rows appended to a branch of wine_quality after the backfill, partitioned by run id."""
+    return f"{store.store_root(spark)}/wine_quality_additions/{_fp(data_dir)}/{branch}"
 
 
-def _added_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = additions_path(spark, data_dir)
+def _added_rows(spark: SparkSession, data_dir: str, branch: str = "main") -> DataFrame:
+    path = additions_path(spark, data_dir, branch)
     if not store.exists(spark, path):
         return spark.createDataFrame([], ADDED_COLUMNS)
     return spark.read.schema(ADDED_COLUMNS).parquet(path)
 
 
-def wine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole feature table: the backfilled rows, whose grades come from tasters, and all rows
-    that later runs appended. ``label_source`` and ``run_id`` are NULL in backfilled rows."""
-    backfilled = bf.load_backfill(spark, data_dir).features
-    return backfilled.unionByName(_added_rows(spark, data_dir).drop("row_id"), allowMissingColumns=True)
+def wine_quality(spark: SparkSession, data_dir: str, branch: str = "main") -> DataFrame:
+    """The whole feature table: the backfilled rows, graded in the lab, and all rows that later runs
+    appended to the branch. ``run_id`` is NULL in backfilled rows."""
+    backfilled = bf.load_backfill(spark, data_dir).features.withColumn("label_source", F.lit("lab"))
+    return backfilled.unionByName(_added_rows(spark, data_dir, branch).drop("row_id"), allowMissingColumns=True)
 
 
 def _next_key(spark: SparkSession, data_dir: str, run_id: str) -> int:
@@ -267,11 +276,11 @@ def _next_key(spark: SparkSession, data_dir: str, run_id: str) -> int:
     return others.agg(F.coalesce(F.max("key"), F.lit(-1))).collect()[0][0] + 1
 
 
-def _append_rows(rows: DataFrame, spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
+def _append_rows(rows: DataFrame, spark: SparkSession, data_dir: str, run_id: str, branch: str = "main") -> DataFrame:
     """Append the rows under ``run_id``, replacing those of an earlier run of that id."""
     (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(additions_path(spark, data_dir)))
-    return _added_rows(spark, data_dir).filter(F.col("run_id") == run_id).drop("run_id")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(additions_path(spark, data_dir, branch)))
+    return _added_rows(spark, data_dir, branch).filter(F.col("run_id") == run_id).drop("run_id")
 
 
 def prepare_generated(raw: DataFrame, cuts: dict, first_key: int) -> DataFrame:
@@ -336,12 +345,24 @@ def score_wine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", *WINE_FEATURES, "prediction")
 
 
-def wine_daily_cycle(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """One whole day: append newly generated, model-labelled wines to the feature table, score the
-    entire table including them, log the scores and refresh the monitor."""
-    run_id = run_id or dt.date.today().isoformat()
-    wine_daily_features(spark, data_dir, run_id)
-    return wine_batch_inference(spark, data_dir, run_id, features=wine_quality(spark, data_dir))
+def wine_daily_cycle(spark: SparkSession, data_dir: str, run_id: str | None = None, n: int = 10_000) -> DataFrame:
+    """One whole day on a branch of the feature table of its own: append ``n`` generated wines that
+    the forest graded, score the entire table with the boosting model, log the scores of the new
+    wines and refresh the monitor. Wines with a missing bin get neither grade nor prediction."""
+    run_id = f"cycle-{run_id or dt.date.today().isoformat()}"
+    tables = bf.load_backfill(spark, data_dir)
+    first = tables.features.agg(F.coalesce(F.max("key"), F.lit(-1))).collect()[0][0] + 1
+    raw = synthesize_from_stats(spark, bf.feature_statistics(spark, data_dir), WINE_MEASURES, n)
+    rows = prepare_generated(raw, bf.cuts_by_column(tables.cuts), first)
+    graded = predict_complete(load_model(spark, data_dir, "random_forest"), rows, "quality")
+    _append_rows(graded.select("key", "row_id", *WINE_FEATURES, "quality", F.lit("model").alias("label_source")),
+                 spark, data_dir, run_id, branch=run_id)
+    table = wine_quality(spark, data_dir, branch=run_id)
+    scored = predict_complete(load_model(spark, data_dir, "gradient_boosting"), table).select(
+        "key", "label_source", F.col("quality").alias("label"), "prediction")
+    _log_predictions(spark, data_dir, scored.where("label_source = 'model'").select("key", "prediction", "label"),
+                     run_id, "gradient_boosting")
+    return scored
 
 
 def model_holdouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

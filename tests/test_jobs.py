@@ -68,5 +68,19 @@ def test_appended_wines_have_their_own_keys(spark, sf0001, monkeypatch):
         assert labelled.count() == labelled.select("row_id").distinct().count() == 300
     table = wine_models.wine_quality(spark, sf0001)
     assert table.count() == table.select("key").distinct().count() == before + 500
-    scored = wine_models.wine_daily_cycle(spark, sf0001, day)
-    assert scored.where("prediction is null").count() == 0 and scored.count() >= before + 500
+
+
+def test_daily_cycle_scores_old_and_new_wines(spark, sf0001, monkeypatch):
+    from cuvee.operators.boosting import BoostedTrees
+
+    for name in wine_models.FITTERS:
+        monkeypatch.setitem(wine_models.FITTERS, name, lambda train: BoostedTrees.fit(
+            train, wine_models.WINE_FEATURES, "quality", num_stages=3, max_depth=3, learning_rate=0.3))
+    monkeypatch.setattr(wine_models, "_load", lambda spark, name, path: BoostedTrees.load(spark, path))
+    monkeypatch.setattr(wine_models, "MODEL_VERSION", 99)  # models of this test only
+    lab = {r["key"]: r["quality"] for r in wine_models.wine_quality(spark, sf0001, branch="none").collect()}
+    for _ in range(2):
+        rows = wine_models.wine_daily_cycle(spark, sf0001, "2026-01-05", n=200).collect()
+        assert {r["key"]: r["label"] for r in rows if r["label_source"] == "lab"} == lab
+        new = sorted(r["key"] for r in rows if r["label_source"] == "model")
+        assert new == list(range(max(lab) + 1, max(lab) + 201)) and all(r["prediction"] for r in rows)
