@@ -36,7 +36,7 @@ from cuvee.session import materialize
 SIMILAR_PERCENT = 80
 # A shingle is frequent if it is in one of so many documents. There are at most that many times
 # the mean size of a set of those, whatever the size of the corpus.
-FREQUENT_ONE_IN = 10_000
+FREQUENT_ONE_IN = 20_000
 COUNTED_TOGETHER = 4_000_000
 BLOCK = 500
 
@@ -65,7 +65,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         if sets:
             yield counts()
 
-    least = max(20, docs.count() // FREQUENT_ONE_IN)
+    least = max(10, docs.count() // FREQUENT_ONE_IN)
     found = (docs.select("text").mapInArrow(count, "shingle bigint, n bigint")
              .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("n", "shingle"))
     return np.array([r["shingle"] for r in found.collect()], np.int64).view(np.uint64)

@@ -62,7 +62,7 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: c for i, c in components(ids, [x for x in links if x[0] != x[1]]).items()}
 
 
-@pytest.mark.parametrize("one_in,block", [(10_000, 500), (20, 3)])
+@pytest.mark.parametrize("one_in,block", [(20_000, 500), (20, 3)])
 def test_groups_against_all_pairs(spark, monkeypatch, one_in, block):
     monkeypatch.setattr(jaccard_join, "FREQUENT_ONE_IN", one_in)
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
