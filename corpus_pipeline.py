@@ -13,7 +13,6 @@ treated alike by every stage; an empty table passes through as one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuvee.llm import decontamination, jaccard_join, mixing, quality, token_files
 from cuvee.llm.bounded import counted, written
