@@ -56,12 +56,3 @@ def running_total(df: DataFrame, order: Sequence[str | Column], value: str, tota
             .join(F.broadcast(offsets), "_pid")
             .withColumn(total_col, (F.col("_offset") + F.col("_within")).cast("bigint"))
             .drop("_pid", "_pos", "_within", "_offset"))
-
-
-def append_keys(existing: DataFrame, new_rows: DataFrame, order: Sequence[str | Column],
-                key_col: str = "key") -> DataFrame:
-    """Give new rows the next free keys after ``existing``: 1 + its largest key (0 if empty)
-    plus their position in ``order``. Old and new keys together stay gap-free when the
-    existing keys are."""
-    start = existing.agg(F.coalesce(F.max(key_col), F.lit(-1)).alias("_m")).collect()[0]["_m"] + 1
-    return dense_row_key(new_rows, order, key_col, start=int(start))

@@ -1,4 +1,4 @@
-"""The prediction log: raw service rows -> clean rows with a real timestamp, and appends.
+"""The prediction log: raw service rows -> clean rows with a real timestamp.
 
 The scoring services stamp rows with local month-first text ('MM/DD/YYYY, HH:MM:SS'), which
 does not sort across years, and a write can land twice. Clean rows carry ``scored_at`` as a
@@ -7,10 +7,7 @@ UTC timestamp and count each distinct row once.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cuvee.functions import parse_log_time
 
@@ -22,14 +19,3 @@ def normalize_log(raw: DataFrame, columns=WINE_LOG_COLUMNS) -> DataFrame:
     """Parse the time text into ``scored_at`` (NULL when it does not match) and remove
     copies: one row per distinct clean row."""
     return raw.withColumn("scored_at", parse_log_time("datetime")).select(*columns).dropDuplicates()
-
-
-def append_log(rows: DataFrame, path: str, run_id: str, run_time: dt.datetime) -> str:
-    """Append scored rows to the log at ``path``, stamped with the run time and partitioned by
-    run id; a replayed run replaces its own rows (dynamic partition overwrite)."""
-    stamped = rows.withColumn("scored_at", F.lit(run_time).cast("timestamp")).withColumn(
-        "run_id", F.lit(run_id))
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
-    return path
-
