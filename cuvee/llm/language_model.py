@@ -26,7 +26,7 @@ SPACE, DIGIT, POINT, MARK, OTHER_LETTER, ALPHABET = 0, 27, 28, 29, 30, 31
 FOLDED = 0x3000
 OTHER_LANGUAGE = "other"
 # Characters of one vectorised step; a longer text is a step of its own.
-STEP = 1 << 20
+STEP = 1 << 18
 
 
 @functools.cache

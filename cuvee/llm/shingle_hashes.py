@@ -13,7 +13,7 @@ import numpy as np
 
 SHINGLE_WORDS = 5
 # Bytes hashed in one vectorised step; a longer text is a step of its own.
-STEP = 1 << 20
+STEP = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 VALUES = np.random.default_rng(7).integers(1, 2**64, 256, np.uint64)
