@@ -3,7 +3,8 @@
 Characters are folded into 32 symbols (letters without accents and case, one symbol for all
 digits, a few classes of marks), so a language has at most 32^4 four-grams whatever the size
 of the corpus. That bound is what allows the counts to reach the driver and the model to
-reach every task: at most about 8 MB per language. The counts cover every text whole.
+reach every task: at most about 8 MB per language. The counts cover every text whole, and
+copies of a text count once.
 
 A model holds, per order, the sorted keys of the n-grams seen with their log probabilities,
 and of the contexts seen with their back-off weights. Unseen n-grams back off.
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS, ORDER = 32, 4
@@ -86,8 +87,7 @@ class Level(NamedTuple):
 
 class Model(NamedTuple):
     levels: tuple[Level, ...]  # longest n-grams first
-    mean: float  # surprisal of a character of the counted corpus, and its spread
-    spread: float
+    spread: float  # of the surprisal of a character of the counted corpus
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -116,8 +116,8 @@ def fit(keys: np.ndarray, counts: np.ndarray) -> Model:
                                context.astype(np.uint32), np.log(backoff.ravel()[context]).astype(np.float32)))
         lower = probs
     surprisal = -np.log(lower.ravel()[keys])
-    mean = float(np.average(surprisal, weights=counts))
-    return Model(tuple(levels), mean, float(np.average((surprisal - mean) ** 2, weights=counts)) ** 0.5)
+    mean = np.average(surprisal, weights=counts)
+    return Model(tuple(levels), float(np.average((surprisal - mean) ** 2, weights=counts)) ** 0.5)
 
 
 def _find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +142,24 @@ def log_probs(model: Model, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_means(model: Model, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean surprisal of the characters of each text (NaN without characters), and their number."""
+    means, sizes = [np.empty(0)], [np.empty(0, int)]
+    for a, b in steps(texts):
+        keys, starts = grams_of(texts[a:b])
+        n = np.diff(starts)
+        sums = np.diff(np.append(0.0, np.cumsum(-log_probs(model, keys), dtype=float))[starts])
+        means.append(np.where(n > 0, sums / np.maximum(n, 1), np.nan))
+        sizes.append(n)
+    return np.concatenate(means), np.concatenate(sizes)
+
+
+def language_group(languages: Sequence[str]) -> Column:
+    return F.when(F.col("lang").isin(*languages), F.col("lang")).otherwise(OTHER_LANGUAGE)
+
+
 def count_grams(docs: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Occurrences of each four-gram per language over all texts: ``language``, ``key``, ``n``.
+    """Occurrences of each four-gram per language over the distinct texts: ``language``, ``key``, ``n``.
     Each task adds up its own rows first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -159,8 +175,7 @@ def count_grams(docs: DataFrame, languages: Sequence[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(keys)), pa.array(keys), pa.array(n[keys])],
                                              ["language", "key", "n"])
 
-    language = F.when(F.col("lang").isin(*languages), F.col("lang")).otherwise(OTHER_LANGUAGE)
-    return (docs.where("text is not null").select(language.alias("language"), F.col("text"))
+    return (docs.where("text is not null").select(language_group(languages).alias("language"), F.col("text")).distinct()
             .mapInArrow(count, "language string, key bigint, n bigint")
             .groupBy("language", "key").agg(F.sum("n").alias("n")))
 
@@ -169,3 +184,21 @@ def fit_models(docs: DataFrame, languages: Sequence[str]) -> dict[str, Model]:
     """One model per language, and one for the texts of all other languages together."""
     counted = count_grams(docs, languages).toPandas()
     return {name: fit(own["key"].to_numpy(), own["n"].to_numpy()) for name, own in counted.groupby("language")}
+
+
+def median_means(docs: DataFrame, models: dict[str, Model], languages: Sequence[str]) -> dict[str, float]:
+    """Median over the distinct texts of each language of their mean surprisal."""
+    @F.arrow_udf("double")
+    def mean(texts: pa.Array, names: pa.Array) -> pa.Array:
+        texts, names, out = texts.to_pylist(), names.to_pylist(), np.full(len(texts), np.nan)
+        for name in set(names):
+            own = [i for i, x in enumerate(names) if x == name]
+            out[own] = text_means(models[name], [texts[i] for i in own])[0]
+        return pa.array(out, from_pandas=True)
+
+    language = language_group(languages)
+    means = docs.where("text != ''").select(language.alias("language"), F.xxhash64("text").alias("text"),
+                                            mean(F.col("text"), language).alias("mean"))
+    medians = (means.groupBy("language", "text").agg(F.first("mean").alias("mean"))
+               .groupBy("language").agg(F.percentile_approx("mean", 0.5).alias("median")))
+    return {r["language"]: r["median"] for r in medians.collect()}

@@ -1,9 +1,10 @@
 """Quality rules: plain text statistics, and perplexity bands of a character n-gram model.
 
-A language's model knows the mean surprisal of a character over the counted corpus. A text
-passes when its own mean lies in a band around that: below it are texts of a few endlessly
+A language's model gives the mean surprisal of a text's characters. A text passes when its mean
+lies in a band around the median text of the language: below it are texts of a few endlessly
 repeated strings, above it texts that hardly look like the language. The band widens for
-short texts, whose means scatter more.
+short texts, whose means scatter more. Copies of a text count once, both in the model and in the
+median, so a text does not become the norm by being repeated.
 
 Defined results for odd input: a null text counts as empty, has no words and fails the base
 rules; texts in a null or unlisted language share one model; repeated rows are judged each;
@@ -23,7 +24,7 @@ from cuvee.llm import language_model as lm
 
 LANGUAGES = ("en", "de", "fr", "es")
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
-# Band of the log perplexity around the language's mean: fixed part below and above, plus the
+# Band of the log perplexity around the language's median: fixed part below and above, plus the
 # standard errors that the mean of a text of this length may be off.
 BELOW, ABOVE, STANDARD_ERRORS = 0.05, 0.05, 2.0
 
@@ -53,6 +54,7 @@ def with_quality(docs: DataFrame, languages: Sequence[str] = LANGUAGES, into: st
     """Add a column with the text statistics, ``log_perplexity`` per character (null without
     characters), ``base_failed`` and ``kept``. The models are fitted on ``docs`` first."""
     models = lm.fit_models(docs, languages)
+    medians = lm.median_means(docs, models, languages)
     fields = ", ".join(f"{name}: bigint" for name in COUNTS)
 
     @F.arrow_udf(f"struct<{fields}, log_perplexity: double, in_band: boolean>")
@@ -61,14 +63,13 @@ def with_quality(docs: DataFrame, languages: Sequence[str] = LANGUAGES, into: st
         langs = [x if x in languages else lm.OTHER_LANGUAGE for x in langs.to_pylist()]
         means, in_band = np.full(len(texts), np.nan), np.ones(len(texts), bool)
         for name in set(langs):
-            model, own = models.get(name), np.array([i for i, x in enumerate(langs) if x == name])
-            for a, b in lm.steps([texts[i] for i in own]) if model else ():
-                keys, starts = lm.grams_of([texts[i] for i in own[a:b]])
-                sums, n = np.diff(np.append(0.0, np.cumsum(-lm.log_probs(model, keys), dtype=float))[starts]), np.diff(starts)
-                slack = STANDARD_ERRORS * model.spread / np.sqrt(np.maximum(n, 1))
-                mean = sums / np.maximum(n, 1)
-                means[own[a:b]] = np.where(n > 0, mean, np.nan)
-                in_band[own[a:b]] = (mean >= model.mean - BELOW - slack) & (mean <= model.mean + ABOVE + slack)
+            own = np.array([i for i, x in enumerate(langs) if x == name])
+            if name not in medians:  # no characters to judge
+                continue
+            mean, n = lm.text_means(models[name], [texts[i] for i in own])
+            slack = STANDARD_ERRORS * models[name].spread / np.sqrt(np.maximum(n, 1))
+            means[own] = mean
+            in_band[own] = (mean >= medians[name] - BELOW - slack) & (mean <= medians[name] + ABOVE + slack)
         counts = np.array([text_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays(
             [*(pa.array(c) for c in counts.T.copy()), pa.array(means, from_pandas=True), pa.array(in_band)],

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -50,5 +51,16 @@ def test_gibberish_and_repetition_leave_the_band(spark):
     assert not kept[9001] and sum(kept.values()) >= 0.9 * len(good)
 
 
+def test_copies_do_not_move_the_band(spark):
+    """A third of the rows are copies of one text; the other texts pass as they do without it."""
+    rng = random.Random(3)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 8))) for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=300)), "en", "s") for i in range(200)]
+    copied = " ".join(rng.choices(words, k=900))
+    docs = spark.createDataFrame(rows + [(1000 + i, copied, "en", "s") for i in range(100)], SCHEMA)
+    kept = {r["doc_id"] for r in with_quality(docs).where("quality.in_band").select("doc_id").collect()}
+    assert sum(i < 1000 for i in kept) >= 0.95 * len(rows)
+
+
 def test_empty_table(spark):
     assert with_quality(spark.createDataFrame([], SCHEMA)).count() == 0
