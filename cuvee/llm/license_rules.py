@@ -1,8 +1,10 @@
 """Signature rules for licences and rights notices, over lower-cased words joined by one space.
 
-``FAMILIES`` holds one hand-written name pattern per licence with a keyword that every match
-contains. ``WORDINGS`` holds the ways in which texts refer to a licence, strongest first. Each
-pair is one rule, so the table makes a few hundred of them. ``NOTICES`` are complete phrases.
+``FAMILIES`` holds hand-written name patterns with a keyword that every match contains; the
+suffix ``-full`` marks a second name of a licence. Short identifiers such as ``MPL-2.0`` are names
+too. ``WORDINGS`` holds the ways in which texts refer to a licence, strongest first. Each pair of
+name and wording is one rule. ``TEXTS`` are sentences that only one licence's own text or standard
+notice has. ``NOTICES`` are complete phrases that name no licence.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from typing import NamedTuple
 
 # label: (keyword, name of the licence)
 FAMILIES = {
+    "apache": ("apache", r"apache"),
+    "bsd": ("bsd", r"bsd"),
     "0bsd": ("bsd", r"(?:0bsd|bsd zero clause)"),
     "afl-3.0": ("academic", r"academic free(?: license)?(?: v?3 0)?"),
     "agpl-3.0": ("agpl", r"agpl(?: ?v?3(?: 0)?)?"),
@@ -31,8 +35,12 @@ FAMILIES = {
     "cc-by-nc-nd": ("cc by nc nd", r"cc by nc nd(?: [1-4] 0)?"),
     "cc-by-nc-sa": ("cc by nc sa", r"cc by nc sa(?: [1-4] 0)?"),
     "cc-by-nd": ("cc by nd", r"cc by nd(?: [1-4] 0)?"),
+    "cc-by-nc-full": ("noncommercial", r"creative commons attribution noncommercial(?: [1-4] 0)?(?: international)?"),
+    "cc-by-nc-nd-full": ("noderiv", r"creative commons attribution noncommercial noderiv(?:ative)?s(?: [1-4] 0)?(?: international)?"),
+    "cc-by-nc-sa-full": ("sharealike", r"creative commons attribution noncommercial sharealike(?: [1-4] 0)?(?: international)?"),
+    "cc-by-nd-full": ("noderiv", r"creative commons attribution noderiv(?:ative)?s(?: [1-4] 0)?(?: international)?"),
     "cc-by-sa": ("cc by sa", r"cc by sa(?: [1-4] 0)?"),
-    "cc-by-sa-full": ("sharealike", r"creative commons attribution sharealike(?: [1-4] 0)?"),
+    "cc-by-sa-full": ("sharealike", r"creative commons attribution sharealike(?: [1-4] 0)?(?: international)?"),
     "cc0-1.0": ("cc0", r"cc0(?: 1 0)?(?: universal)?"),
     "cddl-1.0": ("cddl", r"cddl(?: 1 [01])?"),
     "cddl-1.0-full": ("common development", r"common development and distribution"),
@@ -56,7 +64,8 @@ FAMILIES = {
     "lgpl-full": ("lesser", r"(?:gnu )?lesser general public"),
     "llama": ("llama", r"llama [23] community"),
     "lppl-1.3c": ("latex", r"latex project public"),
-    "mit": ("mit", r"(?:mit|expat)"),
+    "mit": ("mit", r"mit"),
+    "mit-full": ("expat", r"expat"),
     "mit-0": ("mit no", r"mit no attribution"),
     "mpl-1.1": ("mozilla", r"mozilla public(?: license)?(?: version| v)? ?1 1"),
     "mpl-2.0": ("mozilla", r"mozilla public(?: license)?(?: version| v)? ?2(?: 0)?"),
@@ -90,9 +99,44 @@ FAMILIES = {
 WORDINGS = [
     (90, r"spdx license identifier {name}"),
     (70, r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
+    (65, r"licen[sc]e(?: type| name| is)?(?: the)? {name}(?: licen[sc]e)?"),
     (50, r"(?:the )?{name} licen[sc]e"),
 ]
 
+_GPL = r"{} general public license (?:as published by the free software foundation (?:either )?version {}|version {} as published by the free software foundation)"
+
+# (label, keyword, sentence); the first of two that match the same words wins
+TEXTS = [
+    ("0bsd", "with or without fee", r"for any purpose with or without fee is hereby granted the software is provided as is"),
+    ("agpl-3.0", "affero", r"gnu affero general public license version 3 19 november 2007"),
+    ("agpl-3.0", "affero", _GPL.format("affero", 3, 3)),
+    ("apache-2.0", "january 2004", r"apache license version 2 0 january 2004"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"
+     r"(?: [^ ]+){1,80}? may be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", "endorse or promote", r"may be used to endorse or promote products derived from this software"),
+    ("bsd-2-clause", "provided with the distribution", r"materials provided with the distribution this software is provided by"),
+    ("bsl-1.0", "accompanying documentation", r"obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("cc0-1.0", "affirmer", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("gpl-2.0", "june 1991", r"gnu general public license version 2 june 1991"),
+    ("gpl-2.0", "free software foundation", _GPL.format("gnu", 2, 2)),
+    ("gpl-3.0", "june 2007", r"gnu general public license version 3 29 june 2007"),
+    ("gpl-3.0", "free software foundation", _GPL.format("gnu", 3, 3)),
+    ("isc", "with or without fee", r"for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl-2.1", "february 1999", r"gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-2.1", "lesser", _GPL.format("lesser", "2 1", "2 1")),
+    ("lgpl-3.0", "june 2007", r"gnu lesser general public license version 3 29 june 2007"),
+    ("lgpl-3.0", "lesser", _GPL.format("lesser", 3, 3)),
+    ("mit", "substantial portions", r"this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software"),
+    ("mit-0", "is furnished to do so", r"to whom the software is furnished to do so the software is provided as is"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("ncsa", "deal with the software", r"to deal with the software without restriction"),
+    ("ofl-1.1", "font software", r"obtaining a copy of the font software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
+    ("x11", "x consortium", r"the name of the x consortium shall not be used in advertising"),
+    ("zlib", "held liable", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+]
+
 # label: (priority, keyword, phrase)
 NOTICES = {
     "public-domain": (60, "public domain", r"(?:in|into|to) the public domain"),
@@ -121,8 +165,12 @@ def whole_words(pattern: str) -> re.Pattern:
 
 def signature_rules() -> list[Rule]:
     """All rules, the strongest first; equal priorities keep the order of the tables."""
-    rules = [Rule(label.removesuffix("-full"), priority, keyword.encode(), whole_words(wording.format(name=name)))
-             for label, (keyword, name) in FAMILIES.items() for priority, wording in WORDINGS]
+    names = [(label.removesuffix("-full"), keyword, name) for label, (keyword, name) in FAMILIES.items()]
+    short = {label: re.sub("[-.]", " ", label) for label, _, _ in names if "-" in label}
+    names += [(label, words, words) for label, words in short.items()]
+    rules = [Rule(label, priority, keyword.encode(), whole_words(wording.format(name=name)))
+             for label, keyword, name in names for priority, wording in WORDINGS]
+    rules += [Rule(label, 80, keyword.encode(), whole_words(sentence)) for label, keyword, sentence in TEXTS]
     rules += [Rule(label, priority, keyword.encode(), whole_words(phrase))
               for label, (priority, keyword, phrase) in NOTICES.items()]
     return sorted(rules, key=lambda rule: -rule.priority)

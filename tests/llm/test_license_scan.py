@@ -20,6 +20,10 @@ def labels(text):
     ("Licensed under the GNU GPL v3, or a later one", ["gpl-3.0"]),
     ("Copyright (c) 2019 someone", ["copyright"]),
     ("we commit to the summit", []),
+    ("License: MIT", ["mit"]),
+    ("License: BSD-3-Clause", ["bsd-3-clause"]),
+    ("SPDX-License-Identifier: MPL-2.0", ["mpl-2.0"]),
+    ("Released under the Expat License", ["mit"]),
 ])
 def test_signatures(text, expected):
     assert labels(text) == expected
@@ -30,6 +34,53 @@ def test_contained_detection_is_suppressed():
     assert [(d["label"], d["first_word"]) for d in found["detections"]] == [("apache-2.0", 0), ("mit", 12)]
 
 
+@pytest.mark.parametrize("text,expected", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright "
+     "notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
+    ("Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other materials "
+     "provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", "bsd-2-clause"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission.", "bsd-3-clause"),
+    ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+     "This product includes software developed by the organization. 4. Neither the name of the copyright holder nor the "
+     "names of its contributors may be used to endorse or promote products derived from this software", "bsd-4-clause"),
+    ("modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version.", "gpl-3.0"),
+])
+def test_licence_texts(text, expected):
+    general = {"permission-notice", "redistribution", "no-warranty", "as-is", "copyright"}
+    assert set(labels(text)) - general == {expected}
+
+
+def shortest_matches(parsed):
+    """One text for every choice of alternatives and optional parts of a parsed pattern."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts = [chr(value)]
+        elif kind == "IN":
+            parts = ["?"]  # stands for any one character of a class
+        elif kind == "BRANCH":
+            parts = [t for branch in value[1] for t in shortest_matches(branch)]
+        elif kind == "SUBPATTERN":
+            parts = shortest_matches(value[3])
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            once = shortest_matches(value[2])
+            parts = ["", *once] if value[0] == 0 else once
+        else:
+            assert kind in ("ASSERT_NOT", "NOT_LITERAL"), kind
+            parts = ["?"] if kind == "NOT_LITERAL" else [""]
+        texts = [a + b for a in texts for b in parts]
+    return set(texts)
+
+
+def test_every_alternative_contains_the_keyword():
+    for rule in signature_rules():
+        for text in shortest_matches(re._parser.parse(rule.pattern.pattern.decode())):
+            assert rule.keyword.decode() in text, (rule.label, text)
+
+
 def test_every_rule_needs_its_keyword():
     rules = signature_rules()
     assert len(rules) > 200
