@@ -2,9 +2,10 @@
 
 ``STAGES`` lists the stages in order. Each is a function of (spark, docs, data_dir) that works
 on all documents which the stage before it kept, and returns documents with their columns
-unchanged; the last returns where each document lies in the token files. ``run`` writes the
-result of every stage as Parquet into the shared folder and reads it again for the next one,
-so a lost executor never costs more than one stage.
+unchanged; the last returns where each document lies in the token files. Mixing returns a
+document once per epoch in which it appears. ``run`` writes the result of every stage as Parquet
+into the shared folder and reads it again for the next one, so a lost executor never costs more
+than one stage.
 
 Odd rows: null and empty texts fail the quality rules; copies of a row with one ``doc_id`` are
 treated alike by every stage; an empty table passes through as one.
@@ -17,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cuvee.llm import decontamination, jaccard_join, mixing, quality, token_files
 from cuvee.llm.bounded import counted, written
 
-# Share of the words that the mixture may take. The rest is what overrepresented groups give up.
-MIXED_SHARE = 0.9
-
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(counted(ids), "doc_id", "left_anti").select(docs.columns)
@@ -43,8 +41,9 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut overrepresented groups back towards the target weights; no document is repeated."""
-    return mixing.mix(docs, mixing.corpus_levels(), mixing.TARGET, share=MIXED_SHARE).select(docs.columns)
+    """Mix to the target weights: overrepresented groups are cut, and documents of the others
+    appear in up to two epochs, one row each."""
+    return mixing.by_epoch(mixing.mix_corpus(docs)).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

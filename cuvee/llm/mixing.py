@@ -124,10 +124,37 @@ def corpus_levels() -> dict[str, Column]:
     return {"domain": text_domain(), "lang": F.col("lang"), "source": F.col("source")}
 
 
+def mix_corpus(docs: DataFrame) -> DataFrame:
+    """The corpus mixed to the target weights at its own size, with up to two epochs."""
+    return mix(docs, corpus_levels(), TARGET, max_epochs=2)
+
+
+def by_epoch(mixed: DataFrame) -> DataFrame:
+    """One row per document and epoch, numbered from 0 in ``epoch``."""
+    return mixed.select("*", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch")).drop("_epochs")
+
+
+def share_report(docs: DataFrame, mixed: DataFrame, levels: Mapping[str, Column], weights: Weights) -> DataFrame:
+    """Each group's share of the words in ``docs`` and in ``mixed`` (one row per epoch), and the
+    ``target`` share that the weights give it among the groups of ``docs``."""
+    names = list(levels)
+    n_words = F.size(F.filter(F.split("text", r"\s+"), lambda w: w != ""))
+
+    def words(df: DataFrame) -> DataFrame:
+        return df.select(*(c.cast("string").alias(n) for n, c in levels.items()), n_words.alias("tokens")).where("tokens > 0")
+
+    both = words(docs).withColumn("mixed", F.lit(0)).unionByName(words(mixed).withColumn("mixed", F.lit(1)))
+    sums = both.groupBy(*names).agg(*(F.coalesce(F.sum(F.when(F.col("mixed") == i, F.col("tokens"))), F.lit(0)).alias(name)
+                                      for i, name in enumerate(("tokens", "reached"))))
+    # With a budget of one word no group is exhausted, so the budgets are the shares.
+    shares = materialize(leaf_budgets(sums, names, {n: weights.get(n, {}) for n in names}, 1.0, 1))
+    total = shares.agg(F.sum("tokens").alias("_all"), F.sum("reached").alias("_mixed"))
+    return shares.crossJoin(F.broadcast(total)).select(
+        *names, (F.col("tokens") / F.col("_all")).alias("before"), (F.col("reached") / F.col("_mixed")).alias("reached"),
+        F.col("budget").alias("target"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus mixed to the target weights at its own size, with up to two epochs: one row
-    per document and epoch."""
+    """The corpus mixed to the target weights: one row per document and epoch."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    chosen = mix(docs, corpus_levels(), TARGET, max_epochs=2)
-    return chosen.select("doc_id", text_domain().alias("domain"), "lang", "source",
-                         F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"))
+    return by_epoch(mix_corpus(docs)).select("doc_id", text_domain().alias("domain"), "lang", "source", "epoch")

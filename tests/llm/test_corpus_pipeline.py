@@ -18,8 +18,8 @@ def test_stages_keep_columns_and_act(spark, tmp_path):
         assert after.columns == docs.columns
         after.write.parquet(f"{tmp_path}/{i}")
         docs = spark.read.parquet(f"{tmp_path}/{i}")
-        kept.append(docs.count())
+        kept.append(docs.select("doc_id").distinct().count())
         if i == 2:
             assert not [r for r in docs.collect() if benchmark in r["text"]]
     assert all(a > b for a, b in zip(kept, kept[1:])) and kept[-1] > 0
-    assert corpus_pipeline.write_tokens(spark, docs, str(tmp_path)).count() == kept[-1]
+    assert corpus_pipeline.write_tokens(spark, docs, str(tmp_path)).count() == docs.count()

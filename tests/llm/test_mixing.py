@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cuvee.llm.mixing import leaf_budgets, mix
+import corpus_pipeline
+from cuvee.llm.mixing import TARGET, leaf_budgets, mix, share_report
 
 
 def shares(budget, nodes):
@@ -48,6 +49,21 @@ def test_prefixes_fill_the_budgets(spark, share, max_epochs):
         docs.repartition(7), {"source": F.col("source")}, {}, share=share, max_epochs=max_epochs).collect()}
 
 
+def test_pipeline_stage_reaches_the_target_shares(spark):
+    """English has 60 % of the words and is cut to half; the other languages fill their shares."""
+    langs = ["en"] * 9 + ["de", "fr", "es"] * 2
+    rows = [(i, "w " * 60, langs[i % 15], "s") for i in range(3000)]
+    rows += [(5000 + i, "w " * 3000, langs[i % 15], "s") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix_to_target(spark, docs, "")
+    assert mixed.columns == docs.columns
+    levels = {"lang": F.col("lang")}
+    got = {r["lang"]: r for r in share_report(docs, mixed, levels, TARGET).collect()}
+    assert got["en"]["before"] == pytest.approx(0.6) and got["en"]["target"] == pytest.approx(0.5)
+    for r in got.values():
+        assert r["reached"] == pytest.approx(r["target"], abs=0.02)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix(docs, {"source": F.col("source")}, {}).count() == 0
