@@ -1,14 +1,22 @@
-"""Tables written once for several readers, and joins that broadcast a side only after its rows
-were counted."""
+"""Bounds on memory: small batches of texts, tables written once for several readers, and joins
+that broadcast a side only after its rows were counted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.session import materialize, scratch_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def long_texts(spark: SparkSession) -> None:
+    """Hand rows to Python workers a few MB at a time, as texts and what is made of them are many
+    times larger than other rows. A smaller setting of the session stays."""
+    if int(spark.conf.get(BATCH_SETTING).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def counted(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

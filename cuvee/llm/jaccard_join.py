@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuvee.llm.bounded import counted, written
+from cuvee.llm.bounded import counted, long_texts, written
 from cuvee.llm.components import connected_components
 from cuvee.llm.shingle_hashes import shingle_sets
 from cuvee.llm.signature_tree import bitmap, similar_candidates
@@ -168,6 +168,7 @@ def _tree_pairs(shared: DataFrame, components: DataFrame, prefixes: DataFrame) -
 
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach."""
+    long_texts(docs.sparkSession)
     prefixes = written(shingle_prefixes(docs), "shingle-prefixes")
     first = prefixes.where("prefix is not null")
     shared = written(shared_shingles(first), "shared-shingles")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm import language_model as lm
+from cuvee.llm.bounded import long_texts
 
 LANGUAGES = ("en", "de", "fr", "es")
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
@@ -53,6 +54,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 def with_quality(docs: DataFrame, languages: Sequence[str] = LANGUAGES, into: str = "quality") -> DataFrame:
     """Add a column with the text statistics, ``log_perplexity`` per character (null without
     characters), ``base_failed`` and ``kept``. The models are fitted on ``docs`` first."""
+    long_texts(docs.sparkSession)
     models = lm.fit_models(docs, languages)
     medians = lm.median_means(docs, models, languages)
     fields = ", ".join(f"{name}: bigint" for name in COUNTS)

@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cuvee.llm.bounded import long_texts, written
 from cuvee.operators.keys import running_total
 from cuvee.session import materialize, scratch_folder
 
 END_ID = 2
 # Encoded pieces that a worker remembers, and the longest piece worth remembering.
 REMEMBERED, LONGEST = 800_000, 40
+# Texts encoded before their ids are handed on.
+ROWS = 200
+FIELDS = ["doc_id", "ids", "counts"]
 SHIFTS = np.arange(4, dtype=np.uint8)
 LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> (2 * SHIFTS) & 3) + 1
 
@@ -57,7 +61,10 @@ class _Pieces(dict):
             raise KeyError(piece)  # white space in a row is not cut
         word = WORD.match(piece)
         if word and word.end() < len(piece):
-            return self[word[0]] + self.rest[piece[word.end():]]
+            ids = self[word[0]] + self.rest[piece[word.end():]]
+            if len(self) < REMEMBERED // 2 and len(piece) <= LONGEST:  # the most common ones come early
+                self[piece] = ids
+            return ids
         if word:  # one unit for the model, which is faster than the way through the whole tokenizer
             tokens = self.model.tokenize((self.lead + piece).encode().decode("latin-1").translate(SYMBOLS))
             ids = np.array([t.id for t in tokens], "<u4").tobytes()
@@ -118,38 +125,51 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
+def encoded_texts(docs: DataFrame, definition: str) -> tuple[DataFrame, str]:
+    """``doc_id`` and ``ids`` of every document with the end id, in a working table of its own, and
+    how numpy calls the ids' type. Each task adds a last row with the ``counts`` of all ids that it wrote, so nothing reads the ids
+    again to count them."""
+    width = "<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, counts, kind = _encoder(definition), np.zeros(0, np.int64), None
+        for batch in batches:
+            kind = batch.column(0).type
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                ids = [np.append(encoder(text.as_py() or ""), END_ID) for text in rows.column(1)]
+                n = np.bincount(np.concatenate(ids), minlength=len(counts))
+                n[:len(counts)] += counts
+                counts = n
+                packed = pa.array([x.astype(width).tobytes() for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column(0), packed, pa.nulls(len(ids), pa.binary())], FIELDS)
+        if kind is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, kind), pa.nulls(1, pa.binary()), pa.array([counts.astype("<i8").tobytes()])], FIELDS)
+
+    schema = docs.select("doc_id").schema.add("ids", "binary").add("counts", "binary")
+    return written(docs.select("doc_id", "text").mapInArrow(encode, schema), "token-ids"), width
+
+
 def count_ids(encoded: DataFrame) -> DataFrame:
-    """Occurrences of every id; each task adds up its own rows first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(0, np.int64)
+    """How often each id occurs: the sum of one array per task, each as long as the vocabulary."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0):
-                n = np.bincount(np.frombuffer(ids.as_buffer(), "<u2"))
-                if len(n) > len(sums):
-                    sums = np.pad(sums, (0, len(n) - len(sums)))
-                sums[:len(n)] += n
-        ids = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums[ids])], ["id", "n"])
+            for counts in batch.column(0):
+                n = np.frombuffer(counts.as_buffer(), "<i8")
+                ids = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n[ids])], ["id", "n"])
 
-    return encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    return (encoded.where("counts is not null").select("counts").mapInArrow(add, "id bigint, n bigint")
+            .groupBy("id").agg(F.sum("n").alias("n")))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None:
     """Encode every whole text, append the end id and write the ids into ``folder``."""
     spark = docs.sparkSession
+    long_texts(spark)
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
-    if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
-        raise ValueError("the working copy of the ids takes two bytes each: at most 65,536 of them")
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        return pa.array([np.append(encoder(t.as_py() or ""), END_ID).astype("<u2").tobytes() for t in texts], pa.binary())
-
-    working = scratch_folder(spark, "token-ids")
-    docs.select("doc_id", encode(F.col("text")).alias("ids")).write.option("compression", "zstd").parquet(working)
-    encoded = spark.read.parquet(working)
+        encoded, width = encoded_texts(docs, f.read())
 
     # One row per id of the tokenizer, however large the corpus.
     by_rank = np.array([r["id"] for r in count_ids(encoded).orderBy(F.desc("n"), "id").collect()], np.uint32)
@@ -160,13 +180,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 
     @F.arrow_udf("struct<n_tokens:bigint, control:binary, data:binary>")
     def code(column: pa.Array) -> pa.Array:
-        ids = [np.frombuffer(x.as_buffer(), "<u2") for x in column]
+        ids = [np.frombuffer(x.as_buffer(), width) for x in column]
         packed = [pack(ranks[x]) for x in ids]
         return pa.StructArray.from_arrays(
             [pa.array([len(x) for x in ids], pa.int64()), *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],
             ["n_tokens", "control", "data"])
 
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (encoded.where("counts is null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .select("doc_id", code(F.col("ids")).alias("coded")).select("doc_id", "coded.*")
      .write.option("compression", "zstd").parquet(f"{folder}/documents"))
 
@@ -174,6 +194,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> None
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every
     document in the files."""
+    long_texts(spark)
     by_rank = np.array([r["id"] for r in spark.read.parquet(f"{folder}/vocabulary").orderBy("rank").collect()], "<u4")
 
     @F.arrow_udf("binary")
