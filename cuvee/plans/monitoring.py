@@ -8,10 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cuvee.functions import nan_to_null
 from cuvee.operators import evaluation
+from cuvee.operators.as_of import join_as_of
+from cuvee.plans.wine_backfill import cuts_by_column, encode_features, load_backfill
+from cuvee.schemas import WINE_BINNED, WINE_FEATURES, WINE_MEASURES
 from cuvee.sources import store
 from cuvee.sources.prediction_log import IRIS_LOG_COLUMNS, normalize_log
-from cuvee.sources.tables import read_table, table_path
+from cuvee.sources.tables import read_table, table_path, wine_readings
 
 # Parameters of the history merge: stored history ends before HISTORY_END, the new batch starts
 # at BATCH_START, a week earlier, so the two overlap.
@@ -173,3 +177,35 @@ def iris_recent_predictions(spark: SparkSession, data_dir: str, n: int = 4) -> D
     top = rows.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "scored_at", "model_version", "prediction", "label")
+
+
+def features_at_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with the wine's measurements as they were known when it was scored,
+    and whether a later delivery followed."""
+    return join_as_of(prediction_log_normalize(spark, data_dir), wine_readings(spark, data_dir), "reading_id",
+                      "scored_at", "received_at", ["type", *WINE_MEASURES, "quality"], later="corrected_later")
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the wines that users ask about are from the training wines, per month and feature:
+    half the sum of the differences between the shares of each bin (0 for equal distributions, 1
+    for disjoint ones). The shares are saved."""
+    tables = load_backfill(spark, data_dir)
+    requests = read_table(spark, data_dir, "wine_requests").withColumns({c: nan_to_null(c) for c in WINE_BINNED})
+    encoded = encode_features(requests, cuts_by_column(tables.cuts))
+    bins = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.lit(v).alias("value"), F.col(f"{f}_{v}").alias("n"))
+                               for f in WINE_FEATURES for v in ((1, 2) if f == "type" else (1, 2, 3, 4)))))
+    counts = [F.count(F.when(F.col(f) == v, 1)).alias(f"{f}_{v}") for f in WINE_FEATURES for v in (1, 2, 3, 4)]
+
+    def shares(rows: DataFrame, groups: list[str]) -> DataFrame:
+        """One row per group, feature and value: the columns are counted in one aggregate."""
+        cells = rows.groupBy(*groups).agg(*counts).select(*groups, bins.alias("b")).select(*groups, "b.*")
+        total = F.sum("n").over(Window.partitionBy(*groups, "feature"))
+        return cells.withColumns({"total": total, "share": F.when(total > 0, F.col("n") / total)})
+
+    asked = shares(encoded.withColumn("month", F.trunc("requested_at", "month")), ["month"])
+    trained = shares(tables.features, []).select("feature", "value", F.col("share").alias("training_share"))
+    path = f"{store.lasting_dir(spark, 'request_shares', data_dir)}/shares"
+    asked.join(trained, ["feature", "value"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).groupBy("month", "feature").agg(
+        F.max("total").alias("requests"), (F.sum(F.abs(F.col("share") - F.col("training_share"))) / 2).alias("drift"))

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 SAMPLE_COLUMNS = ["type"] + WINE_MEASURES + ["quality"]
 ROW_COLUMNS = ["reading_id", "received_at"] + SAMPLE_COLUMNS
 CURRENT_COLUMNS = ["reading_id", "winery_id", "measured_at", "received_at", "type"] + WINE_MEASURES + ["quality"]
+# Deliveries are copies of each other only if they agree in every column, the file included.
+DELIVERY_COLUMNS = CURRENT_COLUMNS + ["source_file"]
 
 # Moment of the point-in-time read.
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -69,23 +71,23 @@ def dense_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each reading; fails naming any reading whose latest deliveries
     differ."""
-    df = wine_readings(spark, data_dir).select(*CURRENT_COLUMNS)
+    df = wine_readings(spark, data_dir).select(*DELIVERY_COLUMNS)
     return keyed_table.current_rows(df, ["reading_id"], "received_at", CURRENT_COLUMNS)
 
 
 def readings_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = AS_OF) -> DataFrame:
     """The readings as they stood at ``moment``: latest delivery received before it."""
-    df = wine_readings(spark, data_dir).select(*CURRENT_COLUMNS)
+    df = wine_readings(spark, data_dir).select(*DELIVERY_COLUMNS)
     return keyed_table.rows_as_of(df, ["reading_id"], "received_at", moment, CURRENT_COLUMNS)
 
 
 def reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the readings in daily batches (UTC arrival date) into a keyed table, one partition
     per batch date, and return the table's current rows. A replayed batch replaces itself."""
-    df = (wine_readings(spark, data_dir).select(*CURRENT_COLUMNS)
+    df = (wine_readings(spark, data_dir).select(*DELIVERY_COLUMNS)
           .withColumn("batch_date", F.to_date("received_at")))
     fp = store.input_fingerprint([table_path(data_dir, "wine_readings")])
-    path = os.path.join(store.artifact_dir(spark, "wine_readings_keyed", fp), "table")
+    path = os.path.join(store.artifact_dir(spark, "wine_readings_keyed", fp), "deliveries")
     refused = keyed_table.write_batches(df, path, ["reading_id"], "received_at", "batch_date")
     if refused:
         log.warning("refused batches with conflicting deliveries: %s", refused)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.operators import evaluation, trees
-from cuvee.operators.boosting import BoostedTrees
 from cuvee.operators.neighbors import approx_knn_predict, knn_predict
 from cuvee.operators.synthetic import synthesize_from_stats
 from cuvee.plans import wine_backfill as bf
@@ -31,33 +30,21 @@ MODEL_VERSION = 1
 KNN_NEIGHBOURS = 4
 SWEEP_KS = [2, 4, 6, 8, 10, 12]
 
-Model = BoostedTrees | PipelineModel
-
-# How each model is fitted on the training rows, and read back.
+# How each model is fitted on the training rows.
 FITTERS = {
-    "gradient_boosting": lambda train: BoostedTrees.fit(
-        train, WINE_FEATURES, "quality", num_stages=85, max_depth=10, learning_rate=0.1),
+    "gradient_boosting": lambda train: trees.fit_classifier(
+        trees.distinct_rows(train, WINE_FEATURES, "quality"), WINE_FEATURES, "quality",
+        trees.gradient_boosting(num_stages=85, max_depth=10, learning_rate=0.1, seed=25)),
     "random_forest": lambda train: trees.fit_classifier(
         train, WINE_FEATURES, "quality", trees.random_forest(num_trees=139, max_depth=13, seed=38)),
 }
 
 
-def _save(spark: SparkSession, model: Model, path: str) -> None:
-    if isinstance(model, BoostedTrees):
-        model.save(spark, path)
-    else:
-        model.write().overwrite().save(path)
-
-
-def _load(spark: SparkSession, name: str, path: str) -> Model:
-    return BoostedTrees.load(spark, path) if name == "gradient_boosting" else PipelineModel.load(path)
-
-
-def predict(model: Model, df: DataFrame, output_col: str = "prediction") -> DataFrame:
-    return model.predict(df, output_col) if isinstance(model, BoostedTrees) else trees.predict(model, df, output_col=output_col)
+def predict(model: PipelineModel, df: DataFrame, output_col: str = "prediction") -> DataFrame:
+    return trees.predict(model, df, output_col=output_col)
 
 
-def predict_complete(model: Model, df: DataFrame, output_col: str = "prediction") -> DataFrame:
+def predict_complete(model: PipelineModel, df: DataFrame, output_col: str = "prediction") -> DataFrame:
     """Predictions for the rows with all features, NULL for the others."""
     complete = functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in WINE_FEATURES))
     scored = predict(model, df.where(complete), output_col)
@@ -65,7 +52,7 @@ def predict_complete(model: Model, df: DataFrame, output_col: str = "prediction"
 
 
 def _fp(data_dir: str) -> str:
-    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "models-v2")
+    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "models-v3")
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -84,8 +71,8 @@ def train_and_register(spark: SparkSession, data_dir: str, name: str) -> str:
     train, test = split_tables(spark, data_dir)
     model = FITTERS[name](train)
     path = model_dir(spark, data_dir, name)
-    _save(spark, model, f"{path}/model")
-    reloaded = _load(spark, name, f"{path}/model")
+    model.write().overwrite().save(f"{path}/model")
+    reloaded = PipelineModel.load(f"{path}/model")
     scored = predict(reloaded, test).cache()
     fitted = predict(model, test).select("key", F.col("prediction").alias("fitted"))
     mismatches = scored.join(fitted, "key").filter(~F.col("prediction").eqNullSafe(F.col("fitted"))).count()
@@ -107,8 +94,8 @@ def ensure_model(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, data_dir: str, name: str) -> Model:
-    return _load(spark, name, f"{ensure_model(spark, data_dir, name)}/model")
+def load_model(spark: SparkSession, data_dir: str, name: str) -> PipelineModel:
+    return PipelineModel.load(f"{ensure_model(spark, data_dir, name)}/model")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -226,7 +213,7 @@ def _log_predictions(spark: SparkSession, data_dir: str, scored: DataFrame, run_
     """Append scored rows (key, prediction, label) to the prediction log, stamped with run time,
     model name and version; a replayed run id replaces its own rows. Then write the 4 most recent
     log rows and the confusion matrix of the whole log once at least 2 grades were predicted."""
-    now, folder = dt.datetime.now(dt.timezone.utc), f"{store.store_root(spark)}/wine_monitor/{_fp(data_dir)}"
+    now, folder = dt.datetime.now(dt.timezone.utc), store.lasting_dir(spark, "wine_monitor", data_dir)
     (scored.withColumns({"scored_at": F.lit(now), "model_name": F.lit(model_name), "model_version": F.lit(MODEL_VERSION),
                          "run_id": F.lit(run_id)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{folder}/prediction_log"))
@@ -393,7 +380,7 @@ def model_scoreboard(spark: SparkSession, data_dir: str, run_id: int = 1) -> Dat
              .select(F.lit(run_id).cast("int").alias("run_id"), "model_name", F.lit(MODEL_VERSION).alias("model_version"),
                      F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"),
                      (F.col("correct") / F.col("test_rows")).alias("accuracy"), "input_schema"))
-    path = f"{store.store_root(spark)}/model_scoreboard/{_fp(data_dir)}"
+    path = store.lasting_dir(spark, "model_scoreboard", data_dir)
     (board.withColumn("run", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(path))
     return spark.read.parquet(path).filter(F.col("run") == run_id).drop("run")
@@ -459,7 +446,8 @@ def grid_search(spark: SparkSession, data_dir: str, families=("random_forest", "
                         model = trees.fit_classifier(fit_rows, WINE_FEATURES, "quality", trees.random_forest(
                             num_trees=trees_n, max_depth=depth, seed=38))
                     else:
-                        model = BoostedTrees.fit(fit_rows, WINE_FEATURES, "quality", trees_n, trees.clamp_depth(depth), 0.1)
+                        model = trees.fit_classifier(trees.distinct_rows(fit_rows, WINE_FEATURES, "quality"), WINE_FEATURES,
+                                                     "quality", trees.gradient_boosting(trees_n, depth))
                     acc = predict(model, held).agg(
                         F.avg((F.col("prediction") == F.col("quality")).cast("double"))).collect()[0][0]
                     accs.append(acc)

@@ -3,7 +3,8 @@
 Its location is the session setting ``spark.cuvee.store.dir``; without it, a ``cuvee-store``
 folder in the shared checkpoint folder, else in the SQL warehouse folder. Work that is fitted
 once and reused (cuts, models, backfilled tables) is written under a name plus a fingerprint of
-its inputs, so a later run on the same inputs reuses it and a run on changed inputs refits.
+its inputs, so a later run on the same inputs reuses it and a run on changed inputs refits. Logs
+and other tables that runs append to stay in one place per data folder.
 
 All file-system access goes through Hadoop's FileSystem API, so the store may live on any
 shared file system the cluster can reach.
@@ -83,6 +84,12 @@ def artifact_dir(spark: SparkSession, name: str, fingerprint: str) -> str:
     return f"{store_root(spark)}/{name}/{fingerprint}"
 
 
+def lasting_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of a table that runs append to: one for each ``data_dir``, and the same one after
+    the tables in it have changed."""
+    return f"{store_root(spark)}/{name}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def is_complete(path: str, spark: SparkSession | None = None) -> bool:
     spark = spark or SparkSession.getActiveSession()
     return exists(spark, f"{path}/{MARKER}")

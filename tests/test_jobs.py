@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cuvee.operators import trees
 from cuvee.operators.keys import dense_row_key, running_total
 from cuvee.plans import iris, monitoring, wine_models
 from cuvee.sources import keyed_table
@@ -55,11 +56,13 @@ def test_rerun_of_a_daily_iris_run_keeps_its_time(spark, sf0001):
     assert first.items() <= times().items() and times()["run-one"] < times()["run-two"]
 
 
-def test_appended_wines_have_their_own_keys(spark, sf0001, monkeypatch):
-    from cuvee.operators.boosting import BoostedTrees
+def small_forest(train):
+    return trees.fit_classifier(train, wine_models.WINE_FEATURES, "quality", trees.random_forest(num_trees=3, max_depth=3))
+
 
-    monkeypatch.setitem(wine_models.FITTERS, "gradient_boosting", lambda train: BoostedTrees.fit(
-        train, wine_models.WINE_FEATURES, "quality", num_stages=3, max_depth=3, learning_rate=0.3))
+def test_appended_wines_have_their_own_keys(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(wine_models.FITTERS, "gradient_boosting", small_forest)
+    monkeypatch.setattr(wine_models, "MODEL_VERSION", 98)  # models of this test only
     day = dt.date(2026, 1, 5).isoformat()
     before = wine_models.wine_quality(spark, sf0001).count()
     for _ in range(2):
@@ -71,12 +74,8 @@ def test_appended_wines_have_their_own_keys(spark, sf0001, monkeypatch):
 
 
 def test_daily_cycle_scores_old_and_new_wines(spark, sf0001, monkeypatch):
-    from cuvee.operators.boosting import BoostedTrees
-
     for name in wine_models.FITTERS:
-        monkeypatch.setitem(wine_models.FITTERS, name, lambda train: BoostedTrees.fit(
-            train, wine_models.WINE_FEATURES, "quality", num_stages=3, max_depth=3, learning_rate=0.3))
-    monkeypatch.setattr(wine_models, "_load", lambda spark, name, path: BoostedTrees.load(spark, path))
+        monkeypatch.setitem(wine_models.FITTERS, name, small_forest)
     monkeypatch.setattr(wine_models, "MODEL_VERSION", 99)  # models of this test only
     lab = {r["key"]: r["quality"] for r in wine_models.wine_quality(spark, sf0001, branch="none").collect()}
     for _ in range(2):

@@ -35,6 +35,20 @@ def test_forest_beats_majority_and_survives_reload(spark, tmp_path):
     assert set(r[0] for r in both.select("p2").distinct().collect()) <= {3, 4, 5}
 
 
+def test_boosted_trees_learn_and_survive_reload(spark, tmp_path):
+    df = _learnable(spark)
+    train, test = df.filter("key % 4 != 0"), df.filter("key % 4 = 0")
+    features = ["a", "b", "c", "d"]
+    rows = trees.distinct_rows(train, features, "quality")
+    assert rows.agg(F.sum(trees.WEIGHT)).collect()[0][0] == train.count() > rows.count()
+    model = trees.fit_classifier(rows, features, "quality", trees.gradient_boosting(num_stages=5, max_depth=4, learning_rate=0.5))
+    model.write().overwrite().save(str(tmp_path / "boosted"))
+    scored = trees.predict(PipelineModel.load(str(tmp_path / "boosted")), test)
+    fitted = trees.predict(model, test).select("key", F.col("prediction").alias("fitted"))
+    assert scored.join(fitted, "key").where("prediction != fitted").count() == 0
+    assert scored.where("prediction = quality").count() > 0.85 * test.count()
+
+
 def test_depth_is_clamped():
     assert trees.clamp_depth(53) == 30 and trees.clamp_depth(13) == 13
 
