@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cuvee.operators.keys import dense_row_key
+from cuvee.operators import neighbors
 from cuvee.operators.neighbors import knn_predict
 from cuvee.operators.quantiles import approx_column_quantiles, exact_quantiles
 
@@ -91,6 +92,15 @@ def test_splits_are_disjoint_complete_and_order_free(spark):
     assert 0.15 < share < 0.25
 
 
+@pytest.mark.parametrize("rows,k,bins", [(3000, 12, 5), (50, 60, 5), (900, 4, 40), (1, 3, 5)])
+def test_search_by_cells_equals_all_distances(rows, k, bins):
+    rng = np.random.default_rng(rows)
+    train, queries = (rng.integers(1, bins, (n, 6)).astype(float) for n in (rows, 200))
+    queries[0, 1] = 90  # far from every cell
+    for mine, all_pairs in zip(neighbors._pruned_lists(queries, train, k), neighbors._neighbour_lists(queries, train, k, True)):
+        assert (mine == all_pairs).all()
+
+
 def test_approximate_knn_tracks_exact_accuracy(spark):
     from cuvee.operators.neighbors import approx_knn_predict
 
