@@ -3,8 +3,12 @@
 ``FAMILIES`` holds hand-written name patterns with a keyword that every match contains; the
 suffix ``-full`` marks a second name of a licence. Short identifiers such as ``MPL-2.0`` are names
 too. ``WORDINGS`` holds the ways in which texts refer to a licence, strongest first. Each pair of
-name and wording is one rule. ``TEXTS`` are sentences that only one licence's own text or standard
-notice has. ``NOTICES`` are complete phrases that name no licence.
+name and wording is one rule. ``TITLES`` are names complete enough to mean a licence on their own.
+``TEXTS`` are sentences that only one licence's own text or standard notice has. ``NOTICES`` are
+complete phrases that name no licence.
+
+Rules of names and titles don't match across the end of a sentence, where a line break stands
+instead of the space. Those of texts and notices do.
 """
 
 from __future__ import annotations
@@ -100,9 +104,65 @@ WORDINGS = [
     (90, r"spdx license identifier {name}"),
     (70, r"(?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
     (65, r"licen[sc]e(?: type| name| is)?(?: the)? {name}(?: licen[sc]e)?"),
+    (60, r"{name} licen[sc]ed"),
+    (55, r"{name}(?= (?:or|and) (?:the )?{choice}(?![^ \n]))"),
+    (55, r"(?={name}){after_choice}{name}(?: licen[sc]e)?"),
     (50, r"(?:the )?{name} licen[sc]e"),
 ]
 
+# Identifiers beside which "or" and "and" join another licence: "MIT OR Apache-2.0"
+CHOICES = ["mit", "isc", "apache 2 0", "apache license 2 0", "bsd 2 clause", "bsd 3 clause", "0bsd", "mpl 2 0", "epl 2 0",
+           "gpl 2 0", "gpl 2 0 only", "gpl 2 0 or later", "gpl 3 0", "gpl 3 0 only", "gpl 3 0 or later", "lgpl 2 1",
+           "lgpl 3 0", "agpl 3 0", "bsl 1 0", "cc0 1 0", "unlicense", "zlib", "mit license"]
+
+_OR_LATER = r"(?: only| or (?:any )?(?:later|newer)(?: version)?)?"
+
+# (label, keyword, title)
+TITLES = [
+    ("0bsd", "0bsd", r"0bsd"),
+    ("afl-3.0", "afl", r"afl v?3 0"),
+    ("agpl-3.0", "agpl", r"agpl ?v?3(?: 0)?" + _OR_LATER),
+    ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e(?: version| v)? ?3(?: 0)?" + _OR_LATER),
+    ("apache-2.0", "apache", r"apache v?2 0"),
+    ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("artistic-2.0", "artistic", r"artistic licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("blueoak-1.0", "blue oak", r"blue oak model licen[sc]e"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)"),
+    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|revised bsd)"),
+    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|four clause bsd)"),
+    ("bsl-1.0", "boost", r"boost software licen[sc]e"),
+    ("busl-1.1", "busl", r"busl 1 1"),
+    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: v?1 [01])?"),
+    ("cecill-2.1", "cecill", r"cecill(?: v?2 [01])?"),
+    ("epl-1.0", "epl", r"epl v?1 0"),
+    ("epl-2.0", "epl", r"epl v?2 0"),
+    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("eupl-1.2", "eupl", r"eupl(?: version| v)?(?: ?1 [012])?" + _OR_LATER),
+    ("gfdl-1.3", "gfdl", r"(?:gnu )?gfdl(?: v?1 [123])?" + _OR_LATER),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version)? ?v?2(?: 0)?" + _OR_LATER),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version)? ?v?3(?: 0)?" + _OR_LATER),
+    ("gpl-2.0", "general public", r"gnu general public licen[sc]e(?: version| v)? ?2(?: 0)?" + _OR_LATER),
+    ("gpl-3.0", "general public", r"gnu general public licen[sc]e(?: version| v)? ?3(?: 0)?" + _OR_LATER),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?2(?: [01])?" + _OR_LATER),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl(?: version)? ?v?3(?: 0)?" + _OR_LATER),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e(?: version| v)? ?2(?: 1)?" + _OR_LATER),
+    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?" + _OR_LATER),
+    ("mpl-1.1", "mpl", r"mpl v?1 1"),
+    ("mpl-2.0", "mpl", r"mpl v?2(?: 0)?"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
+    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: v?1 0)?"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: v?1 1)"),
+    ("ofl-1.1", "open font", r"sil open font licen[sc]e"),
+    ("osl-3.0", "osl", r"osl v?3 0"),
+    ("sspl-1.0", "sspl", r"sspl(?: v?1(?: 0)?)?"),
+    ("unlicense", "unlicense", r"the unlicense"),
+    ("upl-1.0", "upl", r"upl v?1 0"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+]
+
 _GPL = r"{} general public license (?:as published by the free software foundation (?:either )?version {}|version {} as published by the free software foundation)"
 
 # (label, keyword, sentence); the first of two that match the same words wins
@@ -157,10 +217,12 @@ class Rule(NamedTuple):
     priority: int
     keyword: bytes
     pattern: re.Pattern
+    in_sentence: bool = False
 
 
 def whole_words(pattern: str) -> re.Pattern:
-    return re.compile(rf"(?<![^ ]){pattern}(?![^ ])".encode())
+    """The pattern between spaces, line breaks or the ends of the text."""
+    return re.compile(rf"(?<![^ \n]){pattern}(?![^ \n])".encode())
 
 
 def signature_rules() -> list[Rule]:
@@ -168,8 +230,11 @@ def signature_rules() -> list[Rule]:
     names = [(label.removesuffix("-full"), keyword, name) for label, (keyword, name) in FAMILIES.items()]
     short = {label: re.sub("[-.]", " ", label) for label, _, _ in names if "-" in label}
     names += [(label, words, words) for label, words in short.items()]
-    rules = [Rule(label, priority, keyword.encode(), whole_words(wording.format(name=name)))
+    after = "|".join(rf"(?<=(?<![^ \n]){choice} {word} )" for choice in CHOICES for word in ("or", "and"))
+    beside = {"choice": f"(?:{'|'.join(CHOICES)})", "after_choice": f"(?:{after})"}
+    rules = [Rule(label, priority, keyword.encode(), whole_words(wording.format(name=name, **beside)), True)
              for label, keyword, name in names for priority, wording in WORDINGS]
+    rules += [Rule(label, 62, keyword.encode(), whole_words(title), True) for label, keyword, title in TITLES]
     rules += [Rule(label, 80, keyword.encode(), whole_words(sentence)) for label, keyword, sentence in TEXTS]
     rules += [Rule(label, priority, keyword.encode(), whole_words(phrase))
               for label, (priority, keyword, phrase) in NOTICES.items()]

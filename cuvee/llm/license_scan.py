@@ -1,6 +1,7 @@
 """Licence detection with ordered signature rules.
 
-A text is lower-cased (A-Z only) and reduced to its words, joined by one space. A rule's
+A text is lower-cased (A-Z only) and reduced to its words, joined by one space, or by a line break
+where a sentence ends, for the rules that stay within a sentence. A rule's
 regular expression runs only where the rule's keyword occurs. Detections are taken by
 priority, then length; one that lies within the span of an already accepted detection is
 suppressed. Base phrases are always reported, also within stronger detections.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import bisect
 import functools
 import itertools
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,12 @@ from cuvee.llm.license_rules import BASE_PHRASES, signature_rules, whole_words
 DETECTION = "array<struct<label:string,priority:int,first_word:bigint,n_words:bigint>>"
 SCAN = f"struct<n_words:bigint,base:{DETECTION},detections:{DETECTION}>"
 
-# Every byte that belongs to no word becomes a space, A-Z become a-z.
-_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-               for b in range(256))
+# A-Z become a-z, marks that end sentences a full stop, white space a space, other marks a comma.
+_MARKED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128
+                else 46 if b in b".!?" else 32 if b in b" \t\n\v\f\r" else 44 for b in range(256))
+_WITHOUT_MARKS = bytes.maketrans(b".,", b"  ")
+# White space after the mark ends a sentence, but not in "v. 2".
+_SENTENCE_END = re.compile(rb"(?<![ ,]v)\.[.,]* ")
 
 
 @functools.cache
@@ -42,8 +47,10 @@ def _rules():
 
 def scan_text(text: bytes | None) -> dict:
     """Word count, base places and surviving detections of one text."""
-    words = (text or b"").translate(_WORDS).split()
-    joined = b" ".join(words)
+    marked = _SENTENCE_END.sub(b"\n", (text or b"").translate(_MARKED)).translate(_WITHOUT_MARKS)
+    sentences = b"\n".join(filter(None, (b" ".join(part.split()) for part in marked.split(b"\n"))))
+    joined = sentences.replace(b"\n", b" ")
+    words = joined.split()
     by_keyword, base_phrases = _rules()
 
     @functools.cache
@@ -57,7 +64,7 @@ def scan_text(text: bytes | None) -> dict:
     base = [place(m, label, 100) for phrase, label, pattern in base_phrases if phrase in joined
             for m in pattern.finditer(joined)]
     found = [(rule, m) for keyword, rules in by_keyword.items() if keyword in joined
-             for rule in rules for m in rule.pattern.finditer(joined)]
+             for rule in rules for m in rule.pattern.finditer(sentences if rule.in_sentence else joined)]
     found.sort(key=lambda x: (-x[0].priority, x[1].start() - x[1].end(), x[1].start(), x[0].label))
     # An accepted span covers a later one when it starts no later and ends no earlier. The
     # furthest end by start is kept sorted, so long licence texts stay fast.

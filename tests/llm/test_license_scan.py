@@ -24,6 +24,18 @@ def labels(text):
     ("License: BSD-3-Clause", ["bsd-3-clause"]),
     ("SPDX-License-Identifier: MPL-2.0", ["mpl-2.0"]),
     ("Released under the Expat License", ["mit"]),
+    ("This project is MIT licensed", ["mit"]),
+    ("GPLv2 only", ["gpl-2.0"]),
+    ("EUPL 1.2", ["eupl-1.2"]),
+    ("Eclipse Public License - v 2.0", ["epl-2.0"]),
+    ("Eclipse Public License - v. 2.0", ["epl-2.0"]),
+    ("MIT OR Apache-2.0", ["mit", "apache-2.0"]),
+    ("License: Apache-2.0 OR MIT", ["apache-2.0", "mit"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["mit", "apache-2.0"]),
+    ("He lost his license. Ruby was sad", []),
+    ("He lost his license! \"Ruby\" was sad", []),
+    ("It is released under MIT. License terms follow", ["mit"]),
+    ("Apache\nLicense\nVersion 2.0", ["apache-2.0"]),
 ])
 def test_signatures(text, expected):
     assert labels(text) == expected
@@ -69,7 +81,7 @@ def shortest_matches(parsed):
             once = shortest_matches(value[2])
             parts = ["", *once] if value[0] == 0 else once
         else:
-            assert kind in ("ASSERT_NOT", "NOT_LITERAL"), kind
+            assert kind in ("ASSERT", "ASSERT_NOT", "NOT_LITERAL", "AT"), kind
             parts = ["?"] if kind == "NOT_LITERAL" else [""]
         texts = [a + b for a in texts for b in parts]
     return set(texts)
