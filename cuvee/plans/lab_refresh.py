@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuvee.functions import encode_type
 from cuvee.operators.keys import dense_row_key
 from cuvee.operators.validation import accepted_rows
-from cuvee.plans.wine_backfill import cuts_by_column, encode_features, ensure_backfill, load_backfill
+from cuvee.plans.wine_backfill import backfill_folder, cuts_by_column, encode_features, load_backfill
 from cuvee.schemas import WINE_FEATURES, WINE_MEASURES
 from cuvee.session import materialize
 from cuvee.sources import store
@@ -42,7 +42,7 @@ def new_samples(lines: DataFrame, known: DataFrame) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str, uploads: DataFrame, suite: DataFrame) -> DataFrame:
     """Append the new wines of ``uploads`` and return the whole feature table; backfilled rows have
     no ``upload_id`` and ``line_no``. Refused files are listed with their reason beside the table."""
-    tables, base = load_backfill(spark, data_dir), ensure_backfill(spark, data_dir)
+    tables, base = load_backfill(spark, data_dir), backfill_folder(spark, data_dir)
     path = os.path.join(base, "lab_additions")
     added = (spark.read.schema(ADDED_SCHEMA).parquet(path) if store.exists(spark, path)
              else spark.createDataFrame([], ADDED_SCHEMA))

@@ -8,7 +8,11 @@ measurement on the survivors; replace each measurement by its right-closed bin 1
 type by its code. The fitted cuts are saved with the tables so that later scoring reuses them
 instead of refitting.
 
-Outputs (folder per input fingerprint in the job store):
+Every run writes its tables into a new folder and names it in the completion marker last, so
+readers see the tables of one whole run, also while another one writes or after it has failed.
+Folders of earlier runs stay for whoever still reads them.
+
+Outputs (in the job store, per input fingerprint and run):
 
 * ``wine_samples``  key and the 11 cleaned, unbinned measurements
 * ``wine_quality``  key, type code, the 10 bins and quality (total_sd is left out)
@@ -18,6 +22,7 @@ Outputs (folder per input fingerprint in the job store):
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +95,12 @@ def compute_backfill(spark: SparkSession, data_dir: str) -> BackfillTables:
 
 
 def _fingerprint(data_dir: str) -> str:
-    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "backfill-v1")
+    return store.input_fingerprint([table_path(data_dir, "wine_readings")], "backfill-v2")
+
+
+def backfill_folder(spark: SparkSession, data_dir: str) -> str:
+    """Folder of these inputs, the same for all runs."""
+    return store.artifact_dir(spark, "wine_backfill", _fingerprint(data_dir))
 
 
 def write_backfill(tables: BackfillTables, path: str) -> dict:
@@ -101,19 +111,20 @@ def write_backfill(tables: BackfillTables, path: str) -> dict:
 
 
 def run_wine_backfill(spark: SparkSession, data_dir: str) -> str:
-    """Run the backfill and (re)write its three tables; a rerun replaces them."""
-    path = store.artifact_dir(spark, "wine_backfill", _fingerprint(data_dir))
-    info = write_backfill(compute_backfill(spark, data_dir), path)
-    store.mark_complete(path, info)
-    return path
+    """Run the backfill and return the folder of its three tables, which replace those of earlier runs."""
+    path = backfill_folder(spark, data_dir)
+    run = f"run-{uuid.uuid4().hex}"
+    info = write_backfill(compute_backfill(spark, data_dir), os.path.join(path, run))
+    store.mark_complete(path, {**info, "run": run})
+    return os.path.join(path, run)
 
 
 def ensure_backfill(spark: SparkSession, data_dir: str) -> str:
     """Folder of the backfill tables for these inputs, running the backfill only if missing."""
-    path = store.artifact_dir(spark, "wine_backfill", _fingerprint(data_dir))
+    path = backfill_folder(spark, data_dir)
     if not store.is_complete(path):
         return run_wine_backfill(spark, data_dir)
-    return path
+    return os.path.join(path, store.read_marker(path)["run"])
 
 
 def load_backfill(spark: SparkSession, data_dir: str) -> BackfillTables:

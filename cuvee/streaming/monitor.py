@@ -9,7 +9,7 @@ from cuvee.operators.evaluation import confusion_from_counts
 from cuvee.schemas import WINE_PREDICTIONS_SCHEMA
 from cuvee.sources.prediction_log import WINE_LOG_COLUMNS
 from cuvee.functions import parse_log_time
-from cuvee.streaming.common import file_stream, run_available, write_batch
+from cuvee.streaming.common import drop_copies, file_stream, run_available, write_batch
 
 
 COUNTS_SCHEMA = "model_name string, label bigint, prediction bigint, n bigint, batch_id int"
@@ -18,11 +18,10 @@ COUNTS_SCHEMA = "model_name string, label bigint, prediction bigint, n bigint, b
 def run_prediction_monitor_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                   checkpoint: str, min_classes: int = 2) -> DataFrame:
     """Read the prediction log as it arrives; count each distinct row once, also when copies
-    arrive in different micro-batches (streaming de-duplication keeps the seen rows in the
-    checkpointed state); append the normalised rows to a log table and the batch's cell counts
+    arrive in different micro-batches (the checkpointed state keeps a hash of each row seen); append the normalised rows to a log table and the batch's cell counts
     to a counts table. The matrix is the sum of the counts over the full class grid, for models
     with at least ``min_classes`` distinct predictions."""
-    log = file_stream(spark, source_dir, WINE_PREDICTIONS_SCHEMA).dropDuplicates()
+    log = drop_copies(file_stream(spark, source_dir, WINE_PREDICTIONS_SCHEMA))
     log_path, counts_path = f"{out_dir}/log", f"{out_dir}/cell_counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -67,7 +67,7 @@ def test_refresh_adds_new_samples_once(spark, sf0001):
     for _ in range(2):
         whole = lab_refresh.refresh_features(spark, sf0001, uploads, suite)
         assert new(whole) == [*first, (3, 11, 2)] and whole.count() == last + 4
-    refused = spark.read.parquet(f"{wine_backfill.ensure_backfill(spark, sf0001)}/refused_uploads").collect()
+    refused = spark.read.parquet(f"{wine_backfill.backfill_folder(spark, sf0001)}/refused_uploads").collect()
     assert [tuple(r) for r in refused] == [(12, "malformed lines")]
 
 
