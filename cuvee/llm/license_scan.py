@@ -97,7 +97,8 @@ class _Spans:
 
 
 def with_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -> DataFrame:
-    """Add a column with the word count, the base places and the detections of each text."""
+    """Add a column with the word count, the base places and the detections of each text. It replaces a
+    column of its name."""
 
     @F.arrow_udf(SCAN)
     def scan(texts: pa.Array) -> pa.Array:

@@ -110,10 +110,13 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, share:
     cuts = cuts.join(last, functools.reduce(Column.__and__, (cuts[f"_{n}"].eqNullSafe(last[n]) for n in names)), "left")
     cuts = counted(cuts.select(*(F.col(f"_{n}").alias(n) for n in names), "whole", "rest", "cut"))
 
-    chosen = _join(docs.select("*", *group), cuts.withColumnsRenamed({"whole": "_whole", "rest": "_rest", "cut": "_cut"}), names)
-    partly = (F.col("_rest") > 0) & (F.col("_cut").isNull() | (F.xxhash64(F.lit(seed), F.col("_whole"), F.col("doc_id")) <= F.col("_cut")))
-    epochs = F.least(F.col("_whole") + F.coalesce(partly, F.lit(False)).cast("int"), F.lit(max_epochs))
-    return chosen.withColumn("_epochs", epochs).where("_epochs > 0").drop(*names, "_whole", "_rest", "_cut")
+    # More leading underscores than any column of the documents has
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))
+    whole, rest, cut = own = [f"{mark}{c}" for c in ("whole", "rest", "cut")]
+    chosen = _join(docs.select("*", *group), cuts.withColumnsRenamed(dict(zip(("whole", "rest", "cut"), own))), names)
+    partly = (F.col(rest) > 0) & (F.col(cut).isNull() | (F.xxhash64(F.lit(seed), F.col(whole), F.col("doc_id")) <= F.col(cut)))
+    epochs = F.least(F.col(whole) + F.coalesce(partly, F.lit(False)).cast("int"), F.lit(max_epochs))
+    return chosen.withColumn("_epochs", epochs).where("_epochs > 0").drop(*names, *own)
 
 
 def text_domain() -> Column:

@@ -53,7 +53,8 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 def with_quality(docs: DataFrame, languages: Sequence[str] = LANGUAGES, into: str = "quality") -> DataFrame:
     """Add a column with the text statistics, ``log_perplexity`` per character (null without
-    characters), ``base_failed`` and ``kept``. The models are fitted on ``docs`` first."""
+    characters), ``base_failed`` and ``kept``. It replaces a column of its name. The models are fitted
+    on ``docs`` first."""
     long_texts(docs.sparkSession)
     models = lm.fit_models(docs, languages)
     medians = lm.median_means(docs, models, languages)

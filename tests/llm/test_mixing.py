@@ -67,3 +67,10 @@ def test_pipeline_stage_reaches_the_target_shares(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix(docs, {"source": F.col("source")}, {}).count() == 0
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    docs = spark.createDataFrame([(i, "one two three", "ab"[i % 2], i, -i) for i in range(20)],
+                                 "doc_id long, text string, source string, _rest long, __cut long")
+    got = mix(docs, {"source": F.col("source")}, {}, share=1.0).collect()
+    assert len(got) == 20 and all((r["_rest"], r["__cut"]) == (r["doc_id"], -r["doc_id"]) for r in got)
