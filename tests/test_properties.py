@@ -120,3 +120,20 @@ def test_approximate_knn_tracks_exact_accuracy(spark):
                    F.avg((F.col("p_exact") == F.col("label")).cast("double")).alias("e"),
                    F.count(F.lit(1)).alias("n")).collect()[0]
     assert acc["n"] == 600 and acc["a"] >= acc["e"] - 0.05
+
+
+def test_near_whole_number_rows_are_looked_up(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    columns = "id long, a long, b long, c long, d long"
+    train = spark.createDataFrame([(i, *map(int, rng.integers(1, 5, 4)), int(rng.integers(3, 9))) for i in range(300)],
+                                  columns + ", quality long")
+    # Some queries lie outside the range of the training rows, one has no value.
+    rows = [(i, *map(int, rng.integers(0, 6, 4))) for i in range(200)] + [(900, 40, 1, 1, 1), (901, None, 1, 1, 1)]
+    args = (spark.createDataFrame(rows, columns), train, ["a", "b", "c", "d"], "quality", "id", [2, 5, 290])
+    by_distance = {r["id"]: r for r in knn_predict(*args).collect()}
+    monkeypatch.setattr(neighbors, "LOOKUP_PAIRS", 0)
+    assert {r["id"]: r for r in knn_predict(*args).collect()} == by_distance
+    few = (*args[:-1], [2, 5])
+    monkeypatch.setattr(neighbors.KnnModel, "_by_distances", lambda self, vectors, n, names, schema: spark.createDataFrame([], schema))
+    looked_up = [r for r in knn_predict(*few).collect() if r["prediction_5"] is not None]
+    assert len(looked_up) > 30 and all(r["prediction_5"] == by_distance[r["id"]]["prediction_5"] for r in looked_up)
