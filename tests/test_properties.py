@@ -137,3 +137,15 @@ def test_near_whole_number_rows_are_looked_up(spark, monkeypatch):
     monkeypatch.setattr(neighbors.KnnModel, "_by_distances", lambda self, vectors, n, names, schema: spark.createDataFrame([], schema))
     looked_up = [r for r in knn_predict(*few).collect() if r["prediction_5"] is not None]
     assert len(looked_up) > 30 and all(r["prediction_5"] == by_distance[r["id"]]["prediction_5"] for r in looked_up)
+
+
+def test_decimal_rows_are_compared_with_near_cells_only(monkeypatch):
+    rng = np.random.default_rng(2)
+    train = np.round(rng.uniform(0, 8, (6000, 4)), 1)
+    queries = np.vstack([np.round(rng.uniform(0, 8, (150, 4)), 1), [[40.0, 0.1, 0.2, 0.3]]])
+    full, pairs = neighbors._neighbour_lists, []
+    monkeypatch.setattr(neighbors, "_neighbour_lists", lambda q, t, *rest: pairs.append(len(q) * len(t)) or full(q, t, *rest))
+    near = neighbors._pruned_lists(queries, train, 5, False)
+    for mine, all_pairs in zip(near, full(queries, train, 5, False)):
+        np.testing.assert_array_equal(mine, all_pairs)
+    assert sum(pairs) < 0.5 * len(queries) * len(train)
