@@ -221,3 +221,13 @@ def test_upsert_replays_in_any_order_change_nothing(spark, tmp_path):
         if k not in latest or at > latest[k][1]:
             latest[k] = (v, at)
     assert first == sorted((k, v) for k, (v, _) in latest.items())
+
+
+def test_pair_density_bins_each_value_once(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 1.0, 2.0, 5), (0.0, 0.0, None, 2.0, 5), (4.0, 8.0, 3.0, 2.0, 5), (4.0, 8.0, 3.0, 2.0, None)],
+                               "a double, b double, c double, d double, grade int")
+    cells = profile.pair_density(df, ["a", "b", "c", "d"], "grade", bins=4)
+    got = {(r["column_a"] + r["column_b"], r["grade"], r["bin_a"], r["bin_b"]): r["n"] for r in cells.collect()}
+    assert got == {("ab", 5, 1, 1): 2, ("ab", 5, 4, 4): 1, ("ac", 5, 1, 1): 1, ("ac", 5, 4, 4): 1, ("ad", 5, 1, 1): 2, ("ad", 5, 4, 1): 1,
+                   ("bc", 5, 1, 1): 1, ("bc", 5, 4, 4): 1, ("bd", 5, 1, 1): 2, ("bd", 5, 4, 1): 1, ("cd", 5, 1, 1): 1, ("cd", 5, 4, 1): 1}
+    assert 0 < cells._jdf.queryExecution().optimizedPlan().toString().count("FLOOR(") <= 4
