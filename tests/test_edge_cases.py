@@ -28,6 +28,20 @@ def test_interpolated_quartile(spark):
     assert out[0]["value"] == pytest.approx(1.75)
 
 
+def test_quantiles_read_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for b in batches:
+            seen.add(len(b))
+            yield b
+
+    df = values(spark, list(range(100)) * 3).mapInPandas(watch, "x double")
+    out = {r["q"]: r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5], resolve_limit=20, grid_size=8).collect()}
+    assert out == {q: pytest.approx(float(np.quantile(list(range(100)) * 3, q))) for q in (0.25, 0.5)}
+    assert seen.value == 300
+
+
 def test_value_on_fence_is_dropped_by_filter_but_inside_box(spark):
     df = values(spark, list(range(1, 9)) + [13])
     kept, fences = cleaning.iqr_outlier_filter(df, ["x"])
