@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cuvee.operators import trees
@@ -35,6 +36,25 @@ def test_forest_beats_majority_and_survives_reload(spark, tmp_path):
     assert set(r[0] for r in both.select("p2").distinct().collect()) <= {3, 4, 5}
 
 
+def test_large_forest_is_grown_in_parts_that_vote_together(spark, tmp_path):
+    df = _learnable(spark, n=400)
+    forest = trees.ForestInParts(trees.random_forest(num_trees=30, max_depth=3).forest, rows_in_one_fit=0)
+    model = trees.fit_classifier(df, ["a", "b", "c", "d"], "quality", forest)
+    *parts, count = model.stages[2].stages
+    assert [part.getNumTrees for part in parts] == [20, 10]
+    assert len({part.trees[0].toDebugString.split("\n", 1)[1] for part in parts}) == 2  # other draws in each part
+    model.write().overwrite().save(str(tmp_path / "parts"))
+    voted = PipelineModel(PipelineModel.load(str(tmp_path / "parts")).stages[1:3]).transform(df)
+    for row in voted.select("prediction", *count.getInputCols()).distinct().collect():
+        votes = np.sum([v.toArray() for v in row[1:]], axis=0)
+        assert np.isclose(votes.sum(), 30) and np.isclose(votes[int(row[0])], votes.max())
+
+
+def test_equal_votes_go_to_the_first_class(spark):
+    votes = spark.createDataFrame([(Vectors.dense(1, 2, 0), Vectors.dense(1, 1, 3))], ["x", "y"])
+    assert trees.VoteCount(["x", "y"]).transform(votes).first()["prediction"] == 1.0
+
+
 def test_boosted_trees_learn_and_survive_reload(spark, tmp_path):
     df = _learnable(spark)
     train, test = df.filter("key % 4 != 0"), df.filter("key % 4 = 0")
